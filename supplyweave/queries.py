@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyweave.operators import events as ev
+from supplyweave.operators import graph as _gr
+from supplyweave.operators import graph_queries as _gq
+from supplyweave.plans.graph import graph_of
 from supplyweave.plans.lake import Lake
 
 
@@ -151,3 +154,165 @@ def warehouse_health(spark: SparkSession, root: str) -> DataFrame:
 def entity_health(spark: SparkSession, root: str) -> DataFrame:
     """Products, suppliers, stores and warehouses in one health table."""
     return Lake(spark, root).entity_health
+
+
+# Supply graph ------------------------------------------------------------------------------
+
+def supplier_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier nodes with computed risk."""
+    return graph_of(spark, root).suppliers
+
+
+def product_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Product nodes with demand and stockout summary."""
+    return graph_of(spark, root).products
+
+
+def store_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Store nodes with sales summed over channels."""
+    return graph_of(spark, root).stores
+
+
+def warehouse_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse nodes with utilisation and served stores."""
+    return graph_of(spark, root).warehouses
+
+
+def customer_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Customer nodes with orders, spend and value band."""
+    return graph_of(spark, root).customers
+
+
+def shipment_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Shipment nodes from each shipment's latest event."""
+    return graph_of(spark, root).shipments
+
+
+def risk_signal_nodes(spark: SparkSession, root: str) -> DataFrame:
+    """Risk signal nodes, one per entity health row."""
+    return graph_of(spark, root).signals
+
+
+def supplies_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Supplier SUPPLIES Product edges."""
+    return graph_of(spark, root).supplies
+
+
+def serves_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse SERVES Store edges."""
+    return graph_of(spark, root).serves
+
+
+def stocks_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Store STOCKS Product edges."""
+    return graph_of(spark, root).stocks
+
+
+def moves_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Shipment MOVES Product edges."""
+    return graph_of(spark, root).moves
+
+
+def shipment_endpoint_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Shipment source and destination edges."""
+    return graph_of(spark, root).endpoints
+
+
+def health_status_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Entity HAS_HEALTH_STATUS RiskSignal edges."""
+    return graph_of(spark, root).health
+
+
+def warehouse_stocks_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse STOCKS Product edges."""
+    return graph_of(spark, root).warehouse_stocks
+
+
+def graph_node_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Nodes per label."""
+    return _gq.node_counts(graph_of(spark, root))
+
+
+def graph_edge_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Edges per type."""
+    return _gq.edge_counts(graph_of(spark, root))
+
+
+def graph_orphans(spark: SparkSession, root: str) -> DataFrame:
+    """Dangling graph elements by kind."""
+    return _gq.orphans(graph_of(spark, root))
+
+
+def graph_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Key uniqueness per node label."""
+    return _gr.key_violations(graph_of(spark, root).nodes())
+
+
+def supplier_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Top severe supplier-product pairs by revenue."""
+    return _gq.supplier_impact(graph_of(spark, root))
+
+
+def urgent_replenishment(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse-store-product paths needing urgent replenishment."""
+    return _gq.urgent_replenishment(graph_of(spark, root))
+
+
+def delayed_shipments(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments by delay with product and destination."""
+    return _gq.delayed_shipments(graph_of(spark, root))
+
+
+def risk_paths(spark: SparkSession, root: str) -> DataFrame:
+    """End-to-end supplier-product-store-warehouse paths with shipments."""
+    return _gq.risk_paths(graph_of(spark, root))
+
+
+def store_delay_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Top store-bound high-impact shipments by delay."""
+    return _gq.store_delay_impact(graph_of(spark, root))
+
+
+def health_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Health signals by entity type and band."""
+    return _gq.health_overview(graph_of(spark, root))
+
+
+def product_risk_context(spark: SparkSession, root: str) -> DataFrame:
+    """Everything connected to each product, as fact rows."""
+    return _gq.product_risk_context(graph_of(spark, root))
+
+
+def exposed_products(spark: SparkSession, root: str) -> DataFrame:
+    """High-demand products of high-risk suppliers."""
+    return _gq.exposed_products(graph_of(spark, root))
+
+
+def delays_on_high_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Delayed shipments of high-demand products."""
+    return _gq.delays_on_high_demand(graph_of(spark, root))
+
+
+def supplier_delay_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Delayed shipments per supplier and stocking store."""
+    return _gq.supplier_delay_reach(graph_of(spark, root))
+
+
+def compound_risk_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products with a high stockout band and a delayed shipment."""
+    return _gq.compound_risk_products(graph_of(spark, root))
+
+
+def warehouses_by_store_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouses ranked by at-risk served stores."""
+    return _gq.warehouses_by_store_risk(graph_of(spark, root))
+
+
+def worst_health(spark: SparkSession, root: str) -> DataFrame:
+    """Entities with the lowest health scores."""
+    return _gq.worst_health(graph_of(spark, root))
+
+
+def graph_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """Readiness report of the built graph."""
+    return _gq.readiness(graph_of(spark, root))
