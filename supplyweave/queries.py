@@ -11,11 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplyweave.operators import contracts as _contracts
 from supplyweave.operators import events as ev
+from supplyweave.operators import references as _refs
 from supplyweave.operators import graph as _gr
 from supplyweave.operators import graph_queries as _gq
 from supplyweave.plans.graph import graph_of
 from supplyweave.plans.lake import Lake
+from supplyweave.sources.topics import TOPICS
 
 
 def _silver(table: str):
@@ -316,3 +319,74 @@ def worst_health(spark: SparkSession, root: str) -> DataFrame:
 def graph_readiness(spark: SparkSession, root: str) -> DataFrame:
     """Readiness report of the built graph."""
     return _gq.readiness(graph_of(spark, root))
+
+
+# Contracts, references and quarantine ------------------------------------------------------
+def event_contract_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Every strict-contract violation of every record of the four topics."""
+    lake = Lake(spark, root)
+    out = None
+    for topic in TOPICS:
+        part = _contracts.contract_violations(lake.bronze(topic.name), _contracts.CONTRACTS[topic.event_type])
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def event_reference_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Silver event rows naming master entities that do not exist."""
+    lake = Lake(spark, root)
+    return _refs.event_reference_violations(
+        lake.orders, lake.order_items, lake.inventory_movements, lake.shipments, lake.supplier_performance,
+        lake.suppliers, lake.products, lake.warehouses, lake.stores, lake.customers,
+    )
+
+
+def supplier_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Performance events whose supplier is not the product's master supplier."""
+    lake = Lake(spark, root)
+    return _refs.supplier_mismatches(lake.supplier_performance, lake.products)
+
+
+def verify_event_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic: records, contract failures, reference failures, supplier mismatches and a verdict."""
+    lake = Lake(spark, root)
+    refs = event_reference_violations(spark, root)
+    mism = supplier_mismatches(spark, root)
+    topic_of_table = {
+        "orders": "order_events", "order_items": "order_events", "inventory_movements": "inventory_events",
+        "shipments": "shipment_events", "supplier_performance": "performance_events",
+    }
+    out = None
+    for topic in TOPICS:
+        bronze = lake.bronze(topic.name)
+        per_topic = bronze.agg(
+            F.max("eventhub_name").alias("topic"),
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(F.size(_contracts.violations(_contracts.CONTRACTS[topic.event_type])) > 0)
+            .cast("bigint")
+            .alias("contract_failures"),
+        )
+        tables = [t for t, tp in topic_of_table.items() if tp == topic.raw_table]
+        reference = (
+            refs.filter(F.col("table_name").isin(*tables)).select("event_id").distinct()
+            .agg(F.count(F.lit(1)).alias("reference_failures"))
+        )
+        mismatch = (
+            mism.agg(F.count(F.lit(1)).alias("supplier_mismatches"))
+            if topic.name == "supplier_performance"
+            else reference.select(F.lit(0).cast("bigint").alias("supplier_mismatches"))
+        )
+        # Each side is a single aggregate row; a constant key pairs them one to one.
+        one = F.lit(1).alias("__one")
+        row = (
+            per_topic.select("*", one)
+            .join(reference.select("*", one), "__one")
+            .join(mismatch.select("*", one), "__one")
+        ).select(
+            "topic", "records", "contract_failures", "reference_failures", "supplier_mismatches"
+        )
+        out = row if out is None else out.unionByName(row)
+    return out.withColumn(
+        "passed",
+        (F.col("contract_failures") == 0) & (F.col("reference_failures") == 0) & (F.col("supplier_mismatches") == 0),
+    )
