@@ -101,3 +101,22 @@ def counts_report(graph: gr.SupplyGraph) -> DataFrame:
             )
             out = row if out is None else out.unionByName(row)
     return out
+
+
+def build_and_merge(lake: Lake, folder: str, stored: str | None = None, fail_on_critical: bool = True) -> DataFrame:
+    """Build the graph, merge it into the stored graph (a new version under ``folder``),
+    append the readiness report to ``folder/quality_log`` and fail on a critical check.
+
+    Returns rows per label and edge type after the merge.
+    """
+    from supplyweave.operators import quality as dq
+    from supplyweave.plans.jobs import append_log
+
+    spark = lake.spark
+    built = build_graph(lake)
+    merged = merge_graph(spark, built, stored, f"{folder}/graph")
+    report = gq.readiness(merged).withColumn("run_id", F.lit(folder.rsplit("/", 1)[-1]))
+    append_log(report, f"{folder}/quality_log")
+    if fail_on_critical:
+        dq.enforce(report)
+    return counts_report(merged)

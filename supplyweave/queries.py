@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 from supplyweave.operators import contracts as _contracts
 from supplyweave.operators import events as ev
 from supplyweave.operators import references as _refs
+from supplyweave.operators import replay as _replay
 from supplyweave.operators import graph as _gr
 from supplyweave.operators import graph_queries as _gq
+from supplyweave.plans import graph as _graph_plans
+from supplyweave.plans import jobs as _jobs
 from supplyweave.plans.graph import graph_of
 from supplyweave.plans.lake import Lake
 from supplyweave.sources.topics import TOPICS
+from supplyweave.streaming import bronze as _bronze_streams
+from supplyweave.streaming import silver as _silver_streams
 
 
 def _silver(table: str):
@@ -390,3 +395,102 @@ def verify_event_exports(spark: SparkSession, root: str) -> DataFrame:
         "passed",
         (F.col("contract_failures") == 0) & (F.col("reference_failures") == 0) & (F.col("supplier_mismatches") == 0),
     )
+
+
+# Audits ---------------------------------------------------------------------------------------
+def bronze_quality_audit(spark: SparkSession, root: str) -> DataFrame:
+    """40-rule audit of the four bronze event tables (landed from the topics)."""
+    lake = Lake(spark, root)
+    tables = {t.bronze_table: lake.bronze(t.name) for t in TOPICS}
+    return _jobs.bronze_audit(spark, tables)
+
+
+def master_quality_audit(spark: SparkSession, root: str) -> DataFrame:
+    """27-rule audit of the five clean masters."""
+    return _jobs.master_audit(spark, Lake(spark, root))
+
+
+def event_quality_audit(spark: SparkSession, root: str) -> DataFrame:
+    """58-rule audit of the five silver event tables."""
+    return _jobs.event_audit(spark, Lake(spark, root))
+
+
+def gold_quality_audit(spark: SparkSession, root: str) -> DataFrame:
+    """90-rule audit of the ten gold views."""
+    lake = Lake(spark, root)
+    return _jobs.gold_audit(spark, _jobs.gold_views(lake))
+
+
+# Jobs that write layers ---------------------------------------------------------------------
+def land_master_files(spark: SparkSession, root: str) -> DataFrame:
+    """Land the five master files as bronze tables in a new run folder; rows written per table."""
+    return _jobs.land_master_files(spark, root, _jobs.run_folder(spark, "bronze"))
+
+
+def build_silver_masters(spark: SparkSession, root: str) -> DataFrame:
+    """Land, clean and audit the masters in a new run folder; rows written per silver table.
+
+    The audit report is appended to the run's quality log; this entry point
+    reports instead of raising (the job function raises by default).
+    """
+    run = _jobs.run_folder(spark, "masters")
+    _jobs.land_master_files(spark, root, f"{run}/bronze")
+    return _jobs.build_silver_masters(spark, f"{run}/bronze", f"{run}/silver", f"{run}/quality_log", fail_on_critical=False)
+
+
+def land_event_streams(spark: SparkSession, root: str) -> DataFrame:
+    """Land the four topics with checkpointed streams; the union of the four bronze tables."""
+    run = _jobs.run_folder(spark, "landing")
+    _bronze_streams.land_event_streams(spark, root, f"{run}/bronze", f"{run}/checkpoints")
+    out = None
+    for t in TOPICS:
+        part = spark.read.parquet(f"{run}/bronze/{t.bronze_table}")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def build_silver_events(spark: SparkSession, root: str) -> DataFrame:
+    """Land the topics, then stream them into the five silver tables; rows per table."""
+    run = _jobs.run_folder(spark, "events")
+    _bronze_streams.land_event_streams(spark, root, f"{run}/bronze", f"{run}/checkpoints/bronze")
+    _silver_streams.build_silver_events(spark, f"{run}/bronze", f"{run}/silver", f"{run}/checkpoints/silver")
+    rows = [(t, spark.read.parquet(f"{run}/silver/{t}").count()) for t in ev.SPECS]
+    return _jobs.counts_frame(spark, rows, "table_name string, row_count bigint")
+
+
+def refresh_gold_views(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the ten gold views as snapshots in a new run folder; rows per view."""
+    return _jobs.refresh_gold_views(Lake(spark, root), _jobs.run_folder(spark, "gold"))
+
+
+def scheduled_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Streams to bronze and silver, gold refresh, then bronze, event and gold audits; their reports."""
+    run = _jobs.run_folder(spark, "scheduled")
+    _bronze_streams.land_event_streams(spark, root, f"{run}/bronze", f"{run}/checkpoints/bronze")
+    _silver_streams.build_silver_events(spark, f"{run}/bronze", f"{run}/silver", f"{run}/checkpoints/silver")
+    lake = _jobs.StreamedLake(spark, root, f"{run}/silver")
+    _jobs.refresh_gold_views(lake, f"{run}/gold")
+    return _jobs.audit_chain(spark, run, lake, fail_on_critical=False)
+
+
+def layer_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of every raw input table of the supply-chain domain."""
+    return _jobs.raw_inventory(spark, root)
+
+
+def event_replay_export(spark: SparkSession, root: str) -> DataFrame:
+    """Silver orders re-encoded as order_created JSON events."""
+    lake = Lake(spark, root)
+    return _replay.encode_orders(lake.orders, lake.order_items)
+
+
+def build_supply_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Build the graph, merge it into a stored graph in a new run folder, check readiness; rows per table."""
+    return _graph_plans.build_and_merge(Lake(spark, root), _jobs.run_folder(spark, "graph"), fail_on_critical=False)
+
+
+def event_dedup_bounded(spark: SparkSession, root: str) -> DataFrame:
+    """Stream-deduplicated events with state bounded by the 10-minute lateness."""
+    run = _jobs.run_folder(spark, "dedup")
+    _bronze_streams.land_event_streams(spark, root, f"{run}/bronze", f"{run}/checkpoints/bronze")
+    return _silver_streams.bounded_candidates(spark, f"{run}/bronze", f"{run}/dedup", f"{run}/checkpoints/dedup")
