@@ -3,8 +3,14 @@
 Each event type has a closed JSON contract (draft 2020-12 keywords: type,
 required, additionalProperties, const, enum, minimum, maximum, pattern,
 items, minItems).  :func:`contract_violations` lists every violation of every
-record as (path, keyword, message) rows, built entirely from column
-expressions over ``try_parse_json``: no per-row Python.
+record as (path, keyword, message) rows with no per-row Python:
+
+1. each record is parsed once with ``try_parse_json`` and emits one entry per
+   value and per object of the contract (static paths, plus one per array
+   element), carrying the id of the constraint set that applies;
+2. the entries are joined to the contract's constraint table (a few dozen
+   rows, broadcast);
+3. one small set of generic checks runs on each entry.
 
 Conventions: ``path`` joins the instance path with ``.``, ``<root>`` at the
 top; ``required`` and ``additionalProperties`` report the object's own path;
@@ -133,127 +139,178 @@ CONTRACTS = {
 
 INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 FRACTIONAL = ("DOUBLE", "FLOAT")
+ENTRY = "struct<record_path:string,spec_id:int,value:variant>"
+VIOLATION = "array<struct<path:string,keyword:string,message:string>>"
 
 
-class _Value:
-    """Type tests of one Variant value."""
-
-    def __init__(self, v: Column):
-        self.v = v
-        self.t = F.schema_of_variant(v)
-        self.missing = v.isNull()
-        self.null = F.coalesce(F.is_variant_null(v), F.lit(False))
-        self.string = self.t == "STRING"
-        self.object = self.t.startswith("OBJECT")
-        self.array = self.t.startswith("ARRAY")
-        self.number = self.t.isin(*INTEGRAL, *FRACTIONAL) | self.t.startswith("DECIMAL")
-        num = F.try_variant_get(v, "$", "double")
-        self.num = num
-        self.integer = self.t.isin(*INTEGRAL) | (
-            (self.t.startswith("DECIMAL") | self.t.isin(*FRACTIONAL)) & (num == F.floor(num))
-        )
-        self.text = F.try_variant_get(v, "$", "string")
+def a_type() -> str:
+    return VIOLATION
 
-    def is_type(self, name: str) -> Column:
-        return {
-            "string": self.string, "integer": self.integer, "number": self.number, "object": self.object,
-            "array": self.array, "null": self.null,
-        }[name]
 
+@dataclass
+class _Specs:
+    """Constraint rows of one contract, numbered while its tree is walked."""
 
-def _violation(cond: Column, path: Column, keyword: str, message: Column | str) -> Column:
-    msg = message if isinstance(message, Column) else F.lit(message)
-    return F.when(
-        F.coalesce(cond, F.lit(False)),
-        F.struct(path.alias("path"), F.lit(keyword).alias("keyword"), msg.alias("message")),
-    )
+    rows: list[tuple] = None
 
+    def __post_init__(self):
+        self.rows = []
 
-def _join(path: Column, name: str) -> Column:
-    return F.when(path == "<root>", F.lit(name)).otherwise(F.concat(path, F.lit("."), F.lit(name)))
+    def value(self, f: Field) -> int:
+        lo = float(f.minimum) if f.minimum is not None else None
+        hi = float(f.maximum) if f.maximum is not None else None
+        self.rows.append((len(self.rows), "value", list(f.type), f.const, list(f.enum) if f.enum else None,
+                          lo, hi, f.pattern, f.min_items, None, None))
+        return len(self.rows) - 1
 
+    def obj(self, fields: Sequence[Field]) -> int:
+        names = [f.name for f in fields]
+        self.rows.append((len(self.rows), "object", None, None, None, None, None, None, None, names, names))
+        return len(self.rows) - 1
+
+
+SPEC_SCHEMA = (
+    "spec_id int, kind string, types array<string>, const string, enum array<string>, minimum double, "
+    "maximum double, pattern string, min_items int, required array<string>, allowed array<string>"
+)
 
-def _check_object(obj: Column, path: Column, fields: Sequence[Field]) -> list[Column]:
-    """Violations of an object value's own keywords and of its properties (array columns)."""
-    out: list[Column] = []
-    single: list[Column] = []
-    allowed = [f.name for f in fields]
-    for f in fields:
-        single.append(
-            _violation(F.variant_get(obj, f"$.{f.name}", "variant").isNull(), path, "required",
-                       f"'{f.name}' is a required property")
-        )
-    keys = F.json_object_keys(F.to_json(obj))
-    extra = F.filter(keys, lambda k: ~k.isin(*allowed))
-    single.append(
-        _violation(F.size(extra) > 0, path, "additionalProperties",
-                   F.concat(F.lit("Additional properties are not allowed: "), F.array_join(extra, ", ")))
-    )
-    out.append(F.array(*single))
-    for f in fields:
-        out += _check_field(F.variant_get(obj, f"$.{f.name}", "variant"), _join(path, f.name), f)
-    return out
 
+def _entry(path: Column, spec_id: int, value: Column) -> Column:
+    return F.struct(path.alias("record_path"), F.lit(spec_id).alias("spec_id"), value.alias("value"))
 
-def _check_field(v: Column, path: Column, f: Field) -> list[Column]:
-    """Violations of one present value (a missing value is the parent's ``required``)."""
-    x = _Value(v)
-    present = ~x.missing
-    type_ok = None
-    for t in f.type:
-        type_ok = x.is_type(t) if type_ok is None else (type_ok | x.is_type(t))
-    single = [_violation(present & ~type_ok, path, "type", f"is not of type {' or '.join(f.type)}")]
-    if f.const is not None:
-        single.append(_violation(present & ~(x.string & (x.text == f.const)), path, "const", f"must be '{f.const}'"))
-    if f.enum is not None:
-        single.append(_violation(present & ~(x.string & x.text.isin(*f.enum)), path, "enum", "is not one of the allowed values"))
-    if f.minimum is not None:
-        single.append(_violation(present & x.number & (x.num < f.minimum), path, "minimum", f"is less than {f.minimum:g}"))
-    if f.maximum is not None:
-        single.append(_violation(present & x.number & (x.num > f.maximum), path, "maximum", f"is greater than {f.maximum:g}"))
-    if f.pattern is not None:
-        single.append(_violation(present & x.string & ~x.text.rlike(f.pattern), path, "pattern", f"does not match '{f.pattern}'"))
-    arrays = []
-    if f.min_items is not None or f.items is not None:
-        elements = F.try_variant_get(v, "$", "array<variant>")
-        if f.min_items is not None:
-            single.append(
-                _violation(present & x.array & (F.size(elements) < f.min_items), path, "minItems",
-                           f"should have at least {f.min_items} item(s)")
-            )
+
+def _walk(specs: _Specs, value: Column, path: Column, fields: Sequence[Field], root: bool = False) -> list[Column]:
+    """Entries (arrays of entry structs) for an object value and everything below it."""
+    out = [F.array(_entry(path, specs.obj(fields), value))]
+    for f in fields:
+        child_path = F.lit(f.name) if root else F.concat(path, F.lit("." + f.name))
+        child = F.variant_get(value, f"$.{f.name}", "variant")
+        out.append(F.array(_entry(child_path, specs.value(f), child)))
+        if f.properties is not None:
+            out += _walk(specs, child, child_path, f.properties)
         if f.items is not None:
+            element_type = specs.value(Field("items", ("object",)))
             item_fields = f.items
-
-            def per_item(el: Column, idx: Column) -> Column:
-                el_path = F.concat(path, F.lit("."), idx.cast("string"))
-                el_val = _Value(el)
-                own = F.array(_violation(~el_val.object, el_path, "type", "is not of type object"))
-                nested = _check_object(el, el_path, item_fields)
-                guarded = [F.when(el_val.object, a).otherwise(F.array().cast(a_type())) for a in nested]
-                return F.flatten(F.array(own, *guarded))
-
-            empty = F.array().cast(f"array<{a_type()}>")
-            arrays.append(F.flatten(F.coalesce(F.transform(elements, per_item), empty)))
-    out = [F.array(*single), *arrays]
-    if f.properties is not None:
-        nested = _check_object(v, path, f.properties)
-        out += [F.when(x.object, a).otherwise(F.array().cast(a_type())) for a in nested]
+            item_entries: list = []
+
+            def per_element(el: Column, idx: Column) -> Column:
+                el_path = F.concat(child_path, F.lit("."), idx.cast("string"))
+                parts = [F.array(_entry(el_path, element_type, el))]
+                parts += item_entries[0](el, el_path)
+                return F.flatten(F.array(*parts))
+
+            # Object spec and field specs of the element are numbered once, outside the lambda.
+            obj_id = specs.obj(item_fields)
+            field_ids = [specs.value(x) for x in item_fields]
+
+            def element_parts(el: Column, el_path: Column) -> list[Column]:
+                parts = [F.array(_entry(el_path, obj_id, el))]
+                for x, sid in zip(item_fields, field_ids):
+                    parts.append(F.array(_entry(F.concat(el_path, F.lit("." + x.name)), sid,
+                                                F.variant_get(el, f"$.{x.name}", "variant"))))
+                return parts
+
+            item_entries.append(element_parts)
+            elements = F.try_variant_get(child, "$", "array<variant>")
+            no_elements = F.array().cast(f"array<array<{ENTRY}>>")
+            out.append(F.flatten(F.coalesce(F.transform(elements, per_element), no_elements)))
     return out
 
 
-def a_type() -> str:
-    return "array<struct<path:string,keyword:string,message:string>>"
+def _plan(contract: Sequence[Field]) -> tuple[_Specs, list[Column], int]:
+    specs = _Specs()
+    root_type = specs.value(Field("<root>", ("object",)))
+    v = F.col("__v")
+    entries = [F.array(_entry(F.lit("<root>"), root_type, v))] + _walk(specs, v, F.lit("<root>"), contract, root=True)
+    json_id = len(specs.rows)
+    specs.rows.append((json_id, "json", None, None, None, None, None, None, None, None, None))
+    return specs, entries, json_id
+
+
+def _checks() -> Column:
+    """Violations of one entry against its constraint row (all columns of the joined row)."""
+    v, t = F.col("value"), F.col("__t")
+    present = v.isNotNull()
+    num = F.try_variant_get(v, "$", "double")
+    text = F.try_variant_get(v, "$", "string")
+    is_string = t == "STRING"
+    is_number = t.isin(*INTEGRAL, *FRACTIONAL) | t.startswith("DECIMAL")
+    is_integer = t.isin(*INTEGRAL) | ((t.startswith("DECIMAL") | t.isin(*FRACTIONAL)) & (num == F.floor(num)))
+    is_object = t.startswith("OBJECT")
+    is_array = t.startswith("ARRAY")
+    is_null = F.coalesce(F.is_variant_null(v), F.lit(False))
+
+    def type_ok(name: Column) -> Column:
+        return (
+            F.when(name == "string", is_string).when(name == "integer", is_integer)
+            .when(name == "number", is_number).when(name == "object", is_object)
+            .when(name == "array", is_array).when(name == "null", is_null).otherwise(F.lit(False))
+        )
+
+    path = F.col("record_path")
+    kind = F.col("kind")
+
+    def violation(cond: Column, keyword: str, message: Column) -> Column:
+        return F.when(F.coalesce(cond, F.lit(False)),
+                      F.struct(path.alias("path"), F.lit(keyword).alias("keyword"), message.alias("message")))
+
+    value_kind = (kind == "value") & present
+    types_text = F.array_join(F.col("types"), " or ")
+    scalar = F.array(
+        violation(kind == "json", "json", F.lit("is not valid JSON")),
+        violation(value_kind & ~F.exists("types", type_ok), "type", F.concat(F.lit("is not of type "), types_text)),
+        violation(value_kind & F.col("const").isNotNull() & ~(is_string & (text == F.col("const"))), "const",
+                  F.concat(F.lit("must be '"), F.col("const"), F.lit("'"))),
+        violation(value_kind & F.col("enum").isNotNull() & ~(is_string & F.array_contains(F.col("enum"), text)), "enum",
+                  F.lit("is not one of the allowed values")),
+        violation(value_kind & is_number & (num < F.col("minimum")), "minimum",
+                  F.concat(F.lit("is less than "), F.col("minimum").cast("string"))),
+        violation(value_kind & is_number & (num > F.col("maximum")), "maximum",
+                  F.concat(F.lit("is greater than "), F.col("maximum").cast("string"))),
+        violation(value_kind & is_string & F.col("pattern").isNotNull() & ~F.expr("regexp_like(try_variant_get(value, '$', 'string'), pattern)"),
+                  "pattern", F.concat(F.lit("does not match '"), F.col("pattern"), F.lit("'"))),
+        violation(value_kind & is_array & (F.size(F.try_variant_get(v, "$", "array<variant>")) < F.col("min_items")),
+                  "minItems", F.concat(F.lit("should have at least "), F.col("min_items").cast("string"), F.lit(" item(s)"))),
+    )
+    obj = (kind == "object") & is_object
+    keys = F.coalesce(F.json_object_keys(F.to_json(v)), F.array().cast("array<string>"))
+    missing = F.when(obj, F.array_except(F.col("required"), keys)).otherwise(F.array().cast("array<string>"))
+    required = F.transform(
+        missing,
+        lambda name: F.struct(path.alias("path"), F.lit("required").alias("keyword"),
+                              F.concat(F.lit("'"), name, F.lit("' is a required property")).alias("message")),
+    )
+    extra = F.array_except(keys, F.col("allowed"))
+    additional = F.array(
+        violation(obj & (F.size(extra) > 0), "additionalProperties",
+                  F.concat(F.lit("Additional properties are not allowed: "), F.array_join(extra, ", ")))
+    )
+    return F.filter(F.concat(scalar, required, additional), lambda e: e.isNotNull())
 
 
-def violations(contract: Sequence[Field], raw: Column | None = None) -> Column:
-    """All violations of one record as ``array<struct<path, keyword, message>>`` (empty when valid)."""
-    v = F.try_parse_json(raw if raw is not None else F.col("raw_payload"))
-    root = F.lit("<root>")
-    rv = _Value(v)
-    parse_error = F.array(_violation(v.isNull(), root, "json", "is not valid JSON"))
-    root_type = F.array(_violation(v.isNotNull() & ~rv.object, root, "type", "is not of type object"))
-    nested = [F.when(rv.object, a).otherwise(F.array().cast(a_type())) for a in _check_object(v, root, contract)]
-    return F.filter(F.flatten(F.array(parse_error, root_type, *nested)), lambda e: e.isNotNull())
+def _violation_rows(bronze: DataFrame, contract: Sequence[Field]) -> DataFrame:
+    """(record id, topic, partition, offset, event id, path, keyword, message) per violation."""
+    specs, entries, json_id = _plan(contract)
+    spark = bronze.sparkSession
+    spec_table = F.broadcast(spark.createDataFrame(specs.rows, SPEC_SCHEMA))
+    parsed = bronze.select(
+        F.monotonically_increasing_id().alias("record_id"),
+        F.col("eventhub_name").alias("topic"),
+        F.col("eventhub_partition").alias("partition"),
+        F.col("eventhub_offset").alias("offset"),
+        F.try_parse_json(F.col("raw_payload")).alias("__v"),
+    )
+    obj_root = F.schema_of_variant(F.col("__v")).startswith("OBJECT")
+    all_entries = F.when(
+        F.col("__v").isNull(), F.array(_entry(F.lit("<root>"), json_id, F.lit(None).cast("variant")))
+    ).otherwise(F.flatten(F.array(*entries)))
+    exploded = parsed.select(
+        "record_id", "topic", "partition", "offset",
+        F.when(obj_root, F.try_variant_get(F.col("__v"), "$.event_id", "string")).alias("event_id"),
+        F.inline(all_entries),
+    )
+    checked = exploded.join(spec_table, "spec_id").withColumn("__t", F.schema_of_variant("value"))
+    return checked.select("record_id", "topic", "partition", "offset", "event_id", F.inline(_checks()))
 
 
 def contract_violations(bronze: DataFrame, contract: Sequence[Field]) -> DataFrame:
@@ -262,13 +319,9 @@ def contract_violations(bronze: DataFrame, contract: Sequence[Field]) -> DataFra
     ``bronze`` carries ``raw_payload`` and the broker position columns.
     Repeated records repeat their rows; valid records give none.
     """
-    v = F.try_parse_json(F.col("raw_payload"))
-    event_id = F.when(F.schema_of_variant(v).startswith("OBJECT"), F.try_variant_get(v, "$.event_id", "string"))
-    rows = bronze.select(
-        F.col("eventhub_name").alias("topic"),
-        F.col("eventhub_partition").alias("partition"),
-        F.col("eventhub_offset").alias("offset"),
-        event_id.alias("event_id"),
-        violations(contract).alias("__v"),
-    )
-    return rows.select("topic", "partition", "offset", "event_id", F.inline("__v"))
+    return _violation_rows(bronze, contract).drop("record_id")
+
+
+def failing_records(bronze: DataFrame, contract: Sequence[Field]) -> DataFrame:
+    """Number of input records (repeats counted) with at least one violation, as one row."""
+    return _violation_rows(bronze, contract).agg(F.countDistinct("record_id").alias("contract_failures"))

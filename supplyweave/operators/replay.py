@@ -45,3 +45,22 @@ def write_events(events: DataFrame, target: str, fmt: str = "text", topic: str |
         )
     else:
         events.select("value").write.mode("overwrite").text(target)
+
+
+def encode_events(
+    rows: DataFrame, event_type: str, payload_fields: list[str], event_version: str = "1.0"
+) -> DataFrame:
+    """Wrap typed silver rows of any event type back in the event envelope.
+
+    ``rows`` carries the envelope columns and ``payload_fields``; the result
+    is ``(event_id, value)`` with explicit nulls, ready for :func:`write_events`.
+    """
+    event = F.struct(
+        "event_id",
+        F.coalesce(F.col("event_type"), F.lit(event_type)).alias("event_type"),
+        F.coalesce(F.col("event_version"), F.lit(event_version)).alias("event_version"),
+        F.date_format("event_timestamp", ISO_MICROS).alias("event_timestamp"),
+        "source_system", "correlation_id",
+        F.struct(*[F.col(c) for c in payload_fields]).alias("payload"),
+    )
+    return rows.select("event_id", F.to_json(event, {"ignoreNullFields": "false"}).alias("value"))

@@ -364,13 +364,8 @@ def verify_event_exports(spark: SparkSession, root: str) -> DataFrame:
     out = None
     for topic in TOPICS:
         bronze = lake.bronze(topic.name)
-        per_topic = bronze.agg(
-            F.max("eventhub_name").alias("topic"),
-            F.count(F.lit(1)).alias("records"),
-            F.count_if(F.size(_contracts.violations(_contracts.CONTRACTS[topic.event_type])) > 0)
-            .cast("bigint")
-            .alias("contract_failures"),
-        )
+        contract = _contracts.failing_records(bronze, _contracts.CONTRACTS[topic.event_type])
+        per_topic = bronze.agg(F.max("eventhub_name").alias("topic"), F.count(F.lit(1)).alias("records"))
         tables = [t for t, tp in topic_of_table.items() if tp == topic.raw_table]
         reference = (
             refs.filter(F.col("table_name").isin(*tables)).select("event_id").distinct()
@@ -385,6 +380,7 @@ def verify_event_exports(spark: SparkSession, root: str) -> DataFrame:
         one = F.lit(1).alias("__one")
         row = (
             per_topic.select("*", one)
+            .join(contract.select("*", one), "__one")
             .join(reference.select("*", one), "__one")
             .join(mismatch.select("*", one), "__one")
         ).select(
