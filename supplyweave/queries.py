@@ -8,7 +8,7 @@ work grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyweave.operators import contracts as _contracts
@@ -353,43 +353,49 @@ def supplier_mismatches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def verify_event_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Per topic: records, contract failures, reference failures, supplier mismatches and a verdict."""
+    """Per topic: records, contract failures, reference failures, supplier mismatches and a verdict.
+
+    Each measure is a one-row aggregate tagged with its topic; the rows are
+    unioned and summed per topic, so no join is needed to line them up.
+    """
     lake = Lake(spark, root)
     refs = event_reference_violations(spark, root)
     mism = supplier_mismatches(spark, root)
-    topic_of_table = {
-        "orders": "order_events", "order_items": "order_events", "inventory_movements": "inventory_events",
-        "shipments": "shipment_events", "supplier_performance": "performance_events",
+    tables_of_topic = {
+        "orders": ["orders", "order_items"], "inventory": ["inventory_movements"], "shipments": ["shipments"],
+        "supplier_performance": ["supplier_performance"],
     }
-    out = None
+    measures = ["records", "contract_failures", "reference_failures", "supplier_mismatches"]
+
+    def tagged(df: DataFrame, topic_key: str, measure: str, topic: Column | None = None) -> DataFrame:
+        return df.select(
+            F.lit(topic_key).alias("__key"),
+            (topic if topic is not None else F.lit(None).cast("string")).alias("topic"),
+            *[(F.col(measure) if m == measure else F.lit(0)).cast("bigint").alias(m) for m in measures],
+        )
+
+    parts = []
     for topic in TOPICS:
         bronze = lake.bronze(topic.name)
+        counted = bronze.agg(F.max("eventhub_name").alias("__topic"), F.count(F.lit(1)).alias("records"))
+        parts.append(tagged(counted, topic.name, "records", F.col("__topic")))
         contract = _contracts.failing_records(bronze, _contracts.CONTRACTS[topic.event_type])
-        per_topic = bronze.agg(F.max("eventhub_name").alias("topic"), F.count(F.lit(1)).alias("records"))
-        tables = [t for t, tp in topic_of_table.items() if tp == topic.raw_table]
+        parts.append(tagged(contract, topic.name, "contract_failures"))
         reference = (
-            refs.filter(F.col("table_name").isin(*tables)).select("event_id").distinct()
+            refs.filter(F.col("table_name").isin(*tables_of_topic[topic.name])).select("event_id").distinct()
             .agg(F.count(F.lit(1)).alias("reference_failures"))
         )
-        mismatch = (
-            mism.agg(F.count(F.lit(1)).alias("supplier_mismatches"))
-            if topic.name == "supplier_performance"
-            else reference.select(F.lit(0).cast("bigint").alias("supplier_mismatches"))
-        )
-        # Each side is a single aggregate row; a constant key pairs them one to one.
-        one = F.lit(1).alias("__one")
-        row = (
-            per_topic.select("*", one)
-            .join(contract.select("*", one), "__one")
-            .join(reference.select("*", one), "__one")
-            .join(mismatch.select("*", one), "__one")
-        ).select(
-            "topic", "records", "contract_failures", "reference_failures", "supplier_mismatches"
-        )
-        out = row if out is None else out.unionByName(row)
-    return out.withColumn(
-        "passed",
-        (F.col("contract_failures") == 0) & (F.col("reference_failures") == 0) & (F.col("supplier_mismatches") == 0),
+        parts.append(tagged(reference, topic.name, "reference_failures"))
+        if topic.name == "supplier_performance":
+            parts.append(tagged(mism.agg(F.count(F.lit(1)).alias("supplier_mismatches")), topic.name, "supplier_mismatches"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    summed = out.groupBy("__key").agg(F.max("topic").alias("topic"), *[F.sum(m).cast("bigint").alias(m) for m in measures])
+    return summed.select(
+        "topic", *measures,
+        ((F.col("contract_failures") == 0) & (F.col("reference_failures") == 0) & (F.col("supplier_mismatches") == 0))
+        .alias("passed"),
     )
 
 
