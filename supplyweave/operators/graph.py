@@ -115,9 +115,6 @@ def supplier_nodes(suppliers: DataFrame, risk: DataFrame, as_of: Column | None =
     return one_per_key(df, ["supplier_id"])
 
 
-BAND_SEVERITY = {"critical": 3, "high": 3, "medium": 2, "low": 1}
-
-
 def _severity(band: Column) -> Column:
     b = F.lower(band)
     return ladder((b.isin("critical", "high"), 3), (b == "medium", 2), (b == "low", 1), otherwise=None).cast("int")
@@ -351,7 +348,8 @@ def shipment_endpoint_edges(
     targets = vertices({"Supplier": suppliers, "Warehouse": warehouses, "Store": stores}).withColumnRenamed(
         "id", "endpoint_id"
     )
-    kept = exploded.join(F.broadcast(targets.distinct()), ["label", "endpoint_id"], "left_semi")
+    # Suppliers grow with the data, so the target set is not forced into a broadcast.
+    kept = exploded.join(targets.distinct(), ["label", "endpoint_id"], "left_semi")
     df = kept.select(
         "edge_type", "shipment_id", "endpoint_id", "shipment_type", "carrier", "delay_days", "impact_band", stamp(as_of)
     )

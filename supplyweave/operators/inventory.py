@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,15 +12,6 @@ from supplyweave.functions.columns import ladder
 LOCATION_KEYS = ["product_id", "location_type", "location_id"]
 
 
-@dataclass(frozen=True)
-class StockBands:
-    """Names of the stock status and stockout bands (thresholds are per row)."""
-
-    critical: str = "critical"
-    reorder: str = "reorder"
-    healthy: str = "healthy"
-
-
 def gold_stamp(as_of: Column | None) -> Column:
     return (as_of if as_of is not None else F.current_timestamp()).alias("gold_updated_at")
 

@@ -33,13 +33,17 @@ def lineage_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, from ``spark.checkpoint.dir``.
 
     A cluster names a shared folder there; it is used as is.  Only when it is
-    unset (a local test session) is a fresh scratch folder created and set.
+    unset in a local session (tests, development) is a fresh scratch folder
+    created and set; a cluster session without one is an error, because a
+    machine-local folder is not visible to the other executors.
     """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder shared by the cluster.")
     folder = tempfile.mkdtemp(prefix="supplyweave-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
