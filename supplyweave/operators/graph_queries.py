@@ -8,7 +8,7 @@ never sorts the whole result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyweave.functions.columns import is_severe
@@ -26,7 +26,7 @@ def _top(df: DataFrame, order: list[Column], limit: int | None) -> DataFrame:
     return ordered.limit(limit) if limit is not None else ordered
 
 
-def _labelled_counts(spark: SparkSession, frames: dict[str, DataFrame], label_col: str, count_col: str) -> DataFrame:
+def _labelled_counts(frames: dict[str, DataFrame], label_col: str, count_col: str) -> DataFrame:
     out = None
     for name, df in frames.items():
         row = df.agg(F.count(F.lit(1)).cast("bigint").alias(count_col)).select(F.lit(name).alias(label_col), count_col)
@@ -37,13 +37,13 @@ def _labelled_counts(spark: SparkSession, frames: dict[str, DataFrame], label_co
 def node_counts(g: SupplyGraph) -> DataFrame:
     """Nodes per label; empty labels show 0."""
     nodes = g.nodes()
-    return _labelled_counts(None, {label: nodes[label] for label in NODE_LABELS}, "label", "node_count")
+    return _labelled_counts({label: nodes[label] for label in NODE_LABELS}, "label", "node_count")
 
 
 def edge_counts(g: SupplyGraph) -> DataFrame:
     """Edges per type; empty types show 0."""
     edges = g.edges()
-    return _labelled_counts(None, {t: edges[t] for t in EDGE_TYPES}, "edge_type", "edge_count")
+    return _labelled_counts({t: edges[t] for t in EDGE_TYPES}, "edge_type", "edge_count")
 
 
 def orphans(g: SupplyGraph) -> DataFrame:
@@ -54,7 +54,7 @@ def orphans(g: SupplyGraph) -> DataFrame:
         "shipments_without_product": g.shipments.join(g.moves.select("shipment_id"), "shipment_id", "left_anti"),
         "signals_without_owner": g.signals.join(g.health.select("risk_signal_id"), "risk_signal_id", "left_anti"),
     }
-    return _labelled_counts(None, frames, "orphan_kind", "orphan_count")
+    return _labelled_counts(frames, "orphan_kind", "orphan_count")
 
 
 def supplier_impact(g: SupplyGraph, limit: int | None = 20) -> DataFrame:

@@ -41,11 +41,11 @@ def scratch() -> str:
 
 
 def norm(v):
-    """Comparable form of a value: floats rounded, NaN named, timestamps as naive ISO text."""
+    """Comparable form of a value: NaN named, decimals as floats, timestamps as naive ISO text."""
     if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 6)
+        return "nan" if math.isnan(v) else v
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, (list, tuple)):
@@ -53,6 +53,30 @@ def norm(v):
     return v
 
 
+def _coarse(row):
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+
+
 def rows_of(df, cols=None):
     cols = cols or df.columns
-    return sorted((tuple(norm(r[c]) for c in cols) for r in df.collect()), key=repr)
+    return sorted((tuple(norm(r[c]) for c in cols) for r in df.collect()), key=_coarse)
+
+
+def sort_rows(rows):
+    return sorted(rows, key=_coarse)
+
+
+def same_rows(a, b) -> bool:
+    """Equal row lists, with floats equal up to summation-order noise."""
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if len(x) != len(y):
+            return False
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                if not math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-9):
+                    return False
+            elif u != v:
+                return False
+    return True

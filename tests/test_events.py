@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from supplyweave.operators import contracts
 from supplyweave.operators import events as ev

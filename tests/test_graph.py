@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from supplyweave.operators import graph as gr
 from supplyweave.operators import graph_queries as gq
