@@ -73,10 +73,11 @@ def merge_graph(spark: SparkSession, updates: gr.SupplyGraph, stored: str | None
             except Exception:
                 old = None
             if old is not None:
-                new = gr.upsert(old, new, keys)
+                # Stored tables written before a column existed are padded with typed nulls.
+                new = gr.upsert(gr.conform(old, new.schema), new, keys)
         new.write.mode("overwrite").parquet(f"{target}/{name}")
         merged[name] = spark.read.parquet(f"{target}/{name}")
-    return gr.SupplyGraph(**merged)
+    return gr.SupplyGraph(**{name: merged.get(name) for name in gr.TABLE_KEYS})
 
 
 GRAPH_QUESTIONS = {

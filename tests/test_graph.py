@@ -89,3 +89,15 @@ def test_readiness_and_counts_shape(graph):
     assert len(report) == 17 and {r["pipeline_layer"] for r in report} == {"graph"}
     assert {r["label"] for r in gq.node_counts(graph).collect()} == set(gr.NODE_LABELS)
     assert {r["edge_type"] for r in gq.edge_counts(graph).collect()} == set(gr.EDGE_TYPES)
+
+
+def test_merge_into_older_stored_graph(spark, scratch):
+    from supplyweave.plans.graph import merge_graph
+
+    old_products = spark.createDataFrame([("P1", "old"), ("P9", "kept")], "product_id string, product_name string")
+    old_products.write.parquet(f"{scratch}/v1/products")
+    new_products = spark.createDataFrame([("P1", "new", 5.0)], "product_id string, product_name string, unit_price double")
+    frames = {name: None for name in gr.TABLE_KEYS}
+    frames["products"] = new_products
+    merged = merge_graph(spark, gr.SupplyGraph(**frames), f"{scratch}/v1", f"{scratch}/v2")
+    assert sorted(merged.products.collect()) == [("P1", "new", 5.0), ("P9", "kept", None)]
