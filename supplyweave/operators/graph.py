@@ -81,11 +81,18 @@ def sanitize(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
-def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop null keys, then keep the greatest row per key (deterministic, partial aggregate)."""
+def one_per_key(df: DataFrame, keys: Sequence[str], unique: bool = False) -> DataFrame:
+    """Drop null keys, then keep the greatest row per key (deterministic, partial aggregate).
+
+    ``unique=True`` states that the input already holds one row per key (a
+    clean master left-joined to views that are unique per key), so only the
+    null filter is applied and no shuffle is spent on a no-op dedup.
+    """
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(k).isNotNull()
+    if unique:
+        return df.filter(cond)
     rest = [c for c in df.columns if c not in keys]
     if not rest:
         return df.filter(cond).distinct()
@@ -112,7 +119,7 @@ def supplier_nodes(suppliers: DataFrame, risk: DataFrame, as_of: Column | None =
         "supplier_id", "supplier_name", "country", "region", "supplier_type", "preferred_supplier_flag",
         "risk_band", "computed_supplier_risk_score", "primary_risk_reason", stamp(as_of),
     )
-    return one_per_key(df, ["supplier_id"])
+    return one_per_key(df, ["supplier_id"], unique=True)
 
 
 def _severity(band: Column) -> Column:
@@ -161,7 +168,7 @@ def product_nodes(
             stamp(as_of),
         )
     )
-    return one_per_key(df, ["product_id"])
+    return one_per_key(df, ["product_id"], unique=True)
 
 
 def store_nodes(stores: DataFrame, store_sales: DataFrame, as_of: Column | None = None) -> DataFrame:
@@ -177,7 +184,7 @@ def store_nodes(stores: DataFrame, store_sales: DataFrame, as_of: Column | None
         _null("bigint").alias("total_quantity_sold"), _null("bigint").alias("customer_count"),
         _null("double").alias("customer_total_spend"), stamp(as_of),
     )
-    return one_per_key(df, ["store_id"])
+    return one_per_key(df, ["store_id"], unique=True)
 
 
 def warehouse_nodes(warehouses: DataFrame, replenishment: DataFrame, as_of: Column | None = None) -> DataFrame:
@@ -193,7 +200,7 @@ def warehouse_nodes(warehouses: DataFrame, replenishment: DataFrame, as_of: Colu
         F.col("region").alias("warehouse_region"), "capacity_units", "warehouse_utilization_pct",
         "warehouse_utilization_band", "served_store_count", _null("boolean").alias("active_flag"), stamp(as_of),
     )
-    return one_per_key(df, ["warehouse_id"])
+    return one_per_key(df, ["warehouse_id"], unique=True)
 
 
 def customer_nodes(customers: DataFrame, summary: DataFrame, as_of: Column | None = None) -> DataFrame:
@@ -202,7 +209,7 @@ def customer_nodes(customers: DataFrame, summary: DataFrame, as_of: Column | Non
         "customer_id", "customer_name", "country", "city", "customer_segment", "loyalty_tier", "order_count",
         "total_spend", "customer_value_band", _null("boolean").alias("active_flag"), stamp(as_of),
     )
-    return one_per_key(df, ["customer_id"])
+    return one_per_key(df, ["customer_id"], unique=True)
 
 
 SHIPMENT_NODE_COLUMNS = [
@@ -242,7 +249,7 @@ def risk_signal_nodes(health: DataFrame, as_of: Column | None = None) -> DataFra
         F.lit("entity_health").alias("source_gold_view"),
         stamp(as_of),
     )
-    return one_per_key(df, ["risk_signal_id"])
+    return one_per_key(df, ["risk_signal_id"], unique=True)
 
 
 # Edges ----------------------------------------------------------------------------------
@@ -259,7 +266,7 @@ def supplies_edges(dependency: DataFrame, suppliers: DataFrame, products: DataFr
         "primary_risk_reason", stamp(as_of),
     )
     df = _both_ends(df, suppliers, "supplier_id", products, "product_id", ("supplier_id", "product_id"))
-    return one_per_key(df, ["supplier_id", "product_id"])
+    return one_per_key(df, ["supplier_id", "product_id"], unique=True)
 
 
 def serves_edges(replenishment: DataFrame, warehouses: DataFrame, stores: DataFrame, as_of: Column | None = None) -> DataFrame:
@@ -270,7 +277,7 @@ def serves_edges(replenishment: DataFrame, warehouses: DataFrame, stores: DataFr
     ).distinct()
     df = df.select("*", stamp(as_of))
     df = _both_ends(df, warehouses, "warehouse_id", stores, "store_id", ("warehouse_id", "store_id"))
-    return one_per_key(df, ["warehouse_id", "store_id"])
+    return one_per_key(df, ["warehouse_id", "store_id"], unique=True)
 
 
 STOCKS_PROPS = [
@@ -309,7 +316,7 @@ def moves_edges(shipments: DataFrame, products: DataFrame, as_of: Column | None
         stamp(as_of),
     )
     df = _both_ends(df, shipments, "shipment_id", products, "product_id", ("shipment_id", "product_id"))
-    return one_per_key(df, ["shipment_id", "product_id"])
+    return one_per_key(df, ["shipment_id", "product_id"], unique=True)
 
 
 def vertices(nodes: dict[str, DataFrame]) -> DataFrame:
@@ -353,7 +360,7 @@ def shipment_endpoint_edges(
     df = kept.select(
         "edge_type", "shipment_id", "endpoint_id", "shipment_type", "carrier", "delay_days", "impact_band", stamp(as_of)
     )
-    return one_per_key(df, ["edge_type", "shipment_id", "endpoint_id"])
+    return one_per_key(df, ["edge_type", "shipment_id", "endpoint_id"], unique=True)
 
 
 OWNER_LABELS = {"product": "Product", "supplier": "Supplier", "store": "Store", "warehouse": "Warehouse", "customer": "Customer"}
@@ -369,7 +376,7 @@ def health_status_edges(signals: DataFrame, owners: dict[str, DataFrame], as_of:
     ).filter(F.col("owner_label").isNotNull() & F.col("owner_id").isNotNull())
     targets = vertices(owners).select(F.col("label").alias("owner_label"), F.col("id").alias("owner_id")).distinct()
     kept = df.join(targets, ["owner_label", "owner_id"], "left_semi")
-    return one_per_key(kept, ["owner_label", "owner_id", "risk_signal_id"])
+    return one_per_key(kept, ["owner_label", "owner_id", "risk_signal_id"], unique=True)
 
 
 # Merge and checks ----------------------------------------------------------------------

@@ -40,9 +40,13 @@ def test_upsert_is_idempotent(spark):
     assert rows_of(gr.upsert(once, update.limit(0), ["k"])) == rows_of(once)
 
 
-def test_node_keys_unique(graph):
+def test_node_and_edge_keys_unique(graph):
     for row in gr.key_violations(graph.nodes()).collect():
         assert not row["violated"], row
+    for name, keys in gr.TABLE_KEYS.items():
+        df = getattr(graph, name)
+        assert df.count() == df.select(*keys).distinct().count(), name
+        assert df.filter(" OR ".join(f"{k} IS NULL" for k in keys)).count() == 0, name
 
 
 def test_limited_risk_paths_equal_full_top(graph):
