@@ -38,3 +38,35 @@ def test_scans_prune_and_push_down(spark, data_dir):
     lines = _scan_lines(spark, queries.silver_orders(spark, root))
     assert "PushedFilters: [IsNotNull(value)]" in lines
     assert all("key:binary" not in line and "timestampType" not in line for line in lines)
+
+
+def test_hot_keys_are_reduced_before_the_shuffle(spark):
+    """A key holding a third of the rows is collapsed map-side, not shipped whole to one task."""
+    from pyspark.sql import functions as F
+
+    from supplyweave.functions.columns import pick_one
+    from supplyweave.operators.inventory import latest_state
+
+    rows = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.col("id").cast("string")).alias("product_id"),
+        F.lit("store").alias("location_type"),
+        F.lit("ST1").alias("location_id"),
+        F.col("id").cast("string").alias("event_id"),
+        F.timestamp_seconds(F.col("id") % 17).alias("event_timestamp"),
+    )
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        picked = pick_one(rows, ["product_id"], [F.col("event_timestamp"), F.col("event_id")])
+        plan = picked._jdf.queryExecution().executedPlan().toString()
+        assert "partial_max" in plan
+        latest = latest_state(rows)
+        plan = latest._jdf.queryExecution().executedPlan().toString()
+        assert "WindowGroupLimit" in plan and "Partial" in plan
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    hot = [r for r in picked.collect() if r["product_id"] == "HOT"]
+    newest = [str(i) for i in range(3000) if i % 3 == 0 and i % 17 == 16]
+    assert len(hot) == 1 and hot[0]["event_id"] == max(newest)  # ties at the newest time go to the greatest text
+    assert sorted(r["event_id"] for r in latest.filter("product_id = 'HOT'").collect()) == sorted(
+        str(i) for i in range(3000) if i % 3 == 0 and i % 17 == 16
+    )
