@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyweave.llm import simhash
+from supplyweave.llm import bpe, lines, pii, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -16,3 +18,38 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are near copies of each other: one row per document with its group."""
     found = simhash.near_duplicates(_table(spark, root, "documents"), shingle_words=4, max_bits=4)
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Where documents hold personal data: counts per kind and all spans."""
+    found = pii.find_personal_data(_table(spark, root, "documents"))
+    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(pii.KINDS)]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(pii.spans_text(F.col("base")), 256).alias("base_sha256"),
+        pii.spans_text(F.concat("base", "learned")).alias("spans"),
+        F.size("learned").cast("long").alias("n_learned"),
+    )
+
+
+def without_shared_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document once lines found in ten or more documents are gone."""
+    found = lines.drop_shared_lines(_table(spark, root, "documents"), min_docs=10, min_chars=1)
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_ids(spark: SparkSession, root: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Encode each document with a public vocabulary and decode it again; digests of both.
+
+    The vocabulary defaults to ``word_bpe_49k.json`` in the folder that the
+    environment variable ``TOKENIZER_DIR`` names.
+    """
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = bpe.decode(bpe.encode(_table(spark, root, "documents"), path), path)
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
