@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyweave.llm import bpe, lines, pii, simhash
+from supplyweave.llm import bpe, lines, neighbours, pii, shards, simhash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -53,3 +53,16 @@ def token_ids(spark: SparkSession, root: str, vocabulary_path: str | None = None
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth embedding."""
+    return neighbours.nearest_neighbours(_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Deal all documents out to 40 shards of nearly equal bytes."""
+    found = shards.shard_documents(_table(spark, root, "documents"), shards=40)
+    return found.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"), "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
