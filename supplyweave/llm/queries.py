@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyweave.llm import bpe, lines, neighbours, pii, shards, simhash
+from supplyweave.llm import bpe, chat, decontaminate, lines, neighbours, pii, quality, shards, simhash, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -66,3 +66,24 @@ def balanced_shards(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int"), "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, by a model trained on four fifths of the labels."""
+    return toxicity.toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each document reads like the trusted text of its language."""
+    docs = _table(spark, root, "documents").select("doc_id", "lang", "text")
+    return quality.classify(docs, _table(spark, root, "labels")).drop("text").withColumn("perplexity", F.pow(F.lit(2.0), "bits_per_byte"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold a passage of a benchmark item, also an edited one."""
+    return decontaminate.find_leaks(_table(spark, root, "documents"), _table(spark, root, "benchmark")).drop("row")
+
+
+def formatted_chats(spark: SparkSession, root: str) -> DataFrame:
+    """All conversations with legal turns, rendered as training text."""
+    return chat.format_conversations(_table(spark, root, "conversations"))

@@ -259,3 +259,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(least, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of ``docs`` that stay when one document of every group of near copies is kept.
+
+    The document with the smallest ``doc_id`` stays, with all its columns; of
+    several rows with that id, one stays.  A group without any id keeps one row.
+    """
+    keep = near_duplicates(docs, shingle_words, max_bits).select(F.col("component_id").alias("_id")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").cast("long").alias("_id"))
+    return rows.join(keep, rows["_id"].eqNullSafe(keep["_id"]), "left_semi").dropDuplicates(["_id"]).select("doc.*")
