@@ -37,7 +37,7 @@ WORD_END = "</w>"
 #: The last symbol of a word is a symbol of its own, this far from the same symbol elsewhere.
 END_SHIFT = 0x1000
 #: Encoded words that a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 NEVER = 1 << 60
 
 
