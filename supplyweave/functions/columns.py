@@ -113,3 +113,10 @@ def count_if(pred: Column) -> Column:
 def sum_if(pred: Column) -> Column:
     """Count of rows meeting ``pred`` as a bigint sum (null when no rows)."""
     return F.sum(F.when(pred, F.lit(1)).otherwise(F.lit(0))).cast("bigint")
+
+
+def utc_text(when: Column | str) -> Column:
+    """An instant as ISO-8601 text in UTC with microseconds, whatever the session's time zone."""
+    micros = F.unix_micros(when)
+    wall = F.timestamp_add("SECOND", F.floor(micros / 1_000_000), F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00")))
+    return F.concat(F.translate(wall.cast("string"), " ", "T"), F.lit("."), F.lpad(F.pmod(micros, F.lit(1_000_000)).cast("string"), 6, "0"), F.lit("Z"))

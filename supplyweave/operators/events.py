@@ -282,7 +282,7 @@ def candidates(bronze: DataFrame, spec: EventSpec) -> DataFrame:
     if spec.table == "order_items":
         rows = first_arrival(explode_items(parsed), spec.keys, extra_order=["item_position"])
     else:
-        rows = first_arrival(parsed, spec.keys)
+        rows = first_arrival(parsed.select(*dict.fromkeys([*spec.columns, *spec.keys, *ARRIVAL])), spec.keys)
     return rows.select(*spec.columns)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from supplyweave.functions.columns import is_severe, ladder, pick_one
+from supplyweave.functions.columns import is_severe, ladder, pick_one, utc_text
 
 NODE_LABELS = ("Supplier", "Product", "Store", "Warehouse", "Customer", "Shipment", "RiskSignal")
 NODE_KEYS = {
@@ -75,7 +75,9 @@ def sanitize(df: DataFrame) -> DataFrame:
             c = c.cast("double")
         elif isinstance(f.dataType, T.DateType):
             c = F.date_format(c, "yyyy-MM-dd")
-        elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+        elif isinstance(f.dataType, T.TimestampType):
+            c = utc_text(c)
+        elif isinstance(f.dataType, T.TimestampNTZType):
             c = F.date_format(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
         out.append(c.alias(f.name))
     return df.select(*out)

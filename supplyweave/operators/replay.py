@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplyweave.functions.columns import utc_text
+
 ITEM_FIELDS = ["order_item_id", "product_id", "quantity", "unit_price", "discount_pct", "line_total"]
-ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
 def encode_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def encode_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
     event = F.struct(
         "event_id", "event_type", "event_version",
-        F.date_format("event_timestamp", ISO_MICROS).alias("event_timestamp"),
+        utc_text("event_timestamp").alias("event_timestamp"),
         "source_system", "correlation_id", payload.alias("payload"),
     )
     return orders.join(lines, "event_id", "left").select(
@@ -59,7 +60,7 @@ def encode_events(
         "event_id",
         F.coalesce(F.col("event_type"), F.lit(event_type)).alias("event_type"),
         F.coalesce(F.col("event_version"), F.lit(event_version)).alias("event_version"),
-        F.date_format("event_timestamp", ISO_MICROS).alias("event_timestamp"),
+        utc_text("event_timestamp").alias("event_timestamp"),
         "source_system", "correlation_id",
         F.struct(*[F.col(c) for c in payload_fields]).alias("payload"),
     )

@@ -2,41 +2,88 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyweave.operators import graph as gr
 from supplyweave.operators import graph_queries as gq
 from supplyweave.plans.lake import Lake
+from supplyweave.sources.tables import read_if_stored
+
+
+class LakeGraph(gr.SupplyGraph):
+    """The graph of a lake; each frame is planned when it is first asked for."""
+
+    def __init__(self, lake: Lake) -> None:
+        self.lake = lake
+
+    @cached_property
+    def suppliers(self) -> DataFrame:
+        return gr.supplier_nodes(self.lake.suppliers, self.lake.supplier_risk_score, self.lake.as_of)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        lake = self.lake
+        return gr.product_nodes(lake.products, lake.product_demand_summary, lake.stockout_risk, lake.as_of)
+
+    @cached_property
+    def stores(self) -> DataFrame:
+        return gr.store_nodes(self.lake.stores, self.lake.store_sales_summary, self.lake.as_of)
+
+    @cached_property
+    def warehouses(self) -> DataFrame:
+        return gr.warehouse_nodes(self.lake.warehouses, self.lake.store_replenishment, self.lake.as_of)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return gr.customer_nodes(self.lake.customers, self.lake.customer_order_summary, self.lake.as_of)
+
+    @cached_property
+    def shipments(self) -> DataFrame:
+        return gr.shipment_nodes(self.lake.shipment_delay_impact, self.lake.as_of)
+
+    @cached_property
+    def signals(self) -> DataFrame:
+        return gr.risk_signal_nodes(self.lake.entity_health, self.lake.as_of)
+
+    @cached_property
+    def supplies(self) -> DataFrame:
+        return gr.supplies_edges(self.lake.supplier_product_dependency, self.suppliers, self.products, self.lake.as_of)
+
+    @cached_property
+    def serves(self) -> DataFrame:
+        return gr.serves_edges(self.lake.store_replenishment, self.warehouses, self.stores, self.lake.as_of)
+
+    @cached_property
+    def stocks(self) -> DataFrame:
+        return gr.stocks_edges(self.lake.store_replenishment, self.stores, self.products, self.lake.as_of)
+
+    @cached_property
+    def moves(self) -> DataFrame:
+        return gr.moves_edges(self.shipments, self.products, self.lake.as_of)
+
+    @cached_property
+    def endpoints(self) -> DataFrame:
+        return gr.shipment_endpoint_edges(self.shipments, self.suppliers, self.warehouses, self.stores, self.lake.as_of)
+
+    @cached_property
+    def health(self) -> DataFrame:
+        owners = {
+            "Product": self.products, "Supplier": self.suppliers, "Store": self.stores,
+            "Warehouse": self.warehouses, "Customer": self.customers,
+        }
+        return gr.health_status_edges(self.signals, owners, self.lake.as_of)
+
+    @cached_property
+    def warehouse_stocks(self) -> DataFrame:
+        return gr.warehouse_stocks_edges(self.lake.inventory_position, self.warehouses, self.products, self.lake.as_of)
 
 
 def build_graph(lake: Lake) -> gr.SupplyGraph:
-    """Project silver and gold views into node and edge frames (lazy)."""
-    a = lake.as_of
-    suppliers = gr.supplier_nodes(lake.suppliers, lake.supplier_risk_score, a)
-    products = gr.product_nodes(lake.products, lake.product_demand_summary, lake.stockout_risk, a)
-    stores = gr.store_nodes(lake.stores, lake.store_sales_summary, a)
-    warehouses = gr.warehouse_nodes(lake.warehouses, lake.store_replenishment, a)
-    customers = gr.customer_nodes(lake.customers, lake.customer_order_summary, a)
-    shipments = gr.shipment_nodes(lake.shipment_delay_impact, a)
-    signals = gr.risk_signal_nodes(lake.entity_health, a)
-    owners = {"Product": products, "Supplier": suppliers, "Store": stores, "Warehouse": warehouses, "Customer": customers}
-    return gr.SupplyGraph(
-        suppliers=suppliers,
-        products=products,
-        stores=stores,
-        warehouses=warehouses,
-        customers=customers,
-        shipments=shipments,
-        signals=signals,
-        supplies=gr.supplies_edges(lake.supplier_product_dependency, suppliers, products, a),
-        serves=gr.serves_edges(lake.store_replenishment, warehouses, stores, a),
-        stocks=gr.stocks_edges(lake.store_replenishment, stores, products, a),
-        moves=gr.moves_edges(shipments, products, a),
-        endpoints=gr.shipment_endpoint_edges(shipments, suppliers, warehouses, stores, a),
-        health=gr.health_status_edges(signals, owners, a),
-        warehouse_stocks=gr.warehouse_stocks_edges(lake.inventory_position, warehouses, products, a),
-    )
+    """Silver and gold views of a lake as node and edge frames."""
+    return LakeGraph(lake)
 
 
 def read_graph(spark: SparkSession, folder: str) -> gr.SupplyGraph:
@@ -68,10 +115,7 @@ def merge_graph(spark: SparkSession, updates: gr.SupplyGraph, stored: str | None
             continue
         new = gr.sanitize(new)
         if stored is not None:
-            try:
-                old = spark.read.parquet(f"{stored}/{name}")
-            except Exception:
-                old = None
+            old = read_if_stored(spark, f"{stored}/{name}")
             if old is not None:
                 # Stored tables written before a column existed are padded with typed nulls.
                 new = gr.upsert(gr.conform(old, new.schema), new, keys)
@@ -80,14 +124,6 @@ def merge_graph(spark: SparkSession, updates: gr.SupplyGraph, stored: str | None
     return gr.SupplyGraph(**{name: merged.get(name) for name in gr.TABLE_KEYS})
 
 
-GRAPH_QUESTIONS = {
-    "supplier_impact": gq.supplier_impact,
-    "urgent_replenishment": gq.urgent_replenishment,
-    "delayed_shipments": gq.delayed_shipments,
-    "risk_paths": gq.risk_paths,
-}
-
-
 def graph_of(spark: SparkSession, root: str) -> gr.SupplyGraph:
     return build_graph(Lake(spark, root))
 

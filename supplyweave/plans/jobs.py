@@ -17,6 +17,7 @@ from supplyweave.operators import masters as m
 from supplyweave.operators import quality as dq
 from supplyweave.plans.lake import Lake
 from supplyweave.sources.masters import MASTERS, land_master
+from supplyweave.sources.tables import read_if_stored
 from supplyweave.sources.topics import TOPICS
 from supplyweave.session import lineage_dir
 
@@ -160,13 +161,7 @@ def refresh_gold_views(lake: Lake, gold_root: str) -> DataFrame:
 
 # Audits ------------------------------------------------------------------------------------
 def bronze_tables(spark: SparkSession, bronze_root: str) -> dict[str, DataFrame | None]:
-    out: dict[str, DataFrame | None] = {}
-    for t in TOPICS:
-        try:
-            out[t.bronze_table] = spark.read.parquet(f"{bronze_root}/{t.bronze_table}")
-        except Exception:
-            out[t.bronze_table] = None
-    return out
+    return {t.bronze_table: read_if_stored(spark, f"{bronze_root}/{t.bronze_table}") for t in TOPICS}
 
 
 def bronze_audit(spark: SparkSession, tables: dict[str, DataFrame | None], run_id: str = "manual") -> DataFrame:

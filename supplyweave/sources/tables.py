@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -15,3 +16,13 @@ def read_table(spark: SparkSession, root: str, name: str, streaming: bool = Fals
     if not streaming:
         return spark.read.parquet(path)
     return spark.readStream.schema(spark.read.parquet(path).schema).parquet(path)
+
+
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is stored there; any other failure is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -16,12 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from supplyweave.sources.topics import BROKER_SCHEMA, TOPICS, Topic, land_events
 
 
-def record_files_stream(spark: SparkSession, folder: str, file_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Broker records exported as Parquet files matching ``file_glob`` in ``folder``, as a stream."""
-    reader = spark.readStream.schema(BROKER_SCHEMA).option("pathGlobFilter", file_glob)
+def record_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Broker records exported as Parquet, as a stream; ``path`` is one file or a folder of part files."""
+    reader = spark.readStream.schema(BROKER_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A stream takes a plain path for a folder. A pattern, here one that matches only the path itself, may also name a file.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def start_landing(
@@ -45,7 +46,7 @@ def land_event_streams(
     """Run the four landing streams once over everything available and wait for them."""
     queries = {}
     for topic in TOPICS:
-        records = record_files_stream(spark, raw_root, f"{topic.raw_table}.parquet")
+        records = record_files_stream(spark, f"{raw_root}/{topic.raw_table}.parquet")
         queries[topic.bronze_table] = start_landing(records, topic, bronze_root, checkpoint_root)
     for q in queries.values():
         q.awaitTermination()

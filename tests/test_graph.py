@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from supplyweave.operators import graph as gr
 from supplyweave.operators import graph_queries as gq
 from supplyweave.plans.graph import build_graph
 from supplyweave.plans.lake import Lake
+from supplyweave.sources.tables import read_if_stored
 
 from .conftest import rows_of
 
@@ -105,3 +108,13 @@ def test_merge_into_older_stored_graph(spark, scratch):
     frames["products"] = new_products
     merged = merge_graph(spark, gr.SupplyGraph(**frames), f"{scratch}/v1", f"{scratch}/v2")
     assert sorted(merged.products.collect()) == [("P1", "new", 5.0), ("P9", "kept", None)]
+
+
+def test_merge_stops_when_the_stored_graph_cannot_be_read(spark, scratch):
+    path = f"{scratch}/suppliers"
+    assert read_if_stored(spark, path) is None
+    os.makedirs(path)
+    with open(f"{path}/part-0.parquet", "w") as file:  # deliberately not a Parquet file
+        file.write("broken")
+    with pytest.raises(Exception):
+        read_if_stored(spark, path).count()

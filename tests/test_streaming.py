@@ -67,3 +67,13 @@ def test_streamed_silver_equals_batch(spark, scratch, data_dir):
         keys = ev.SPECS[table].keys
         streamed = spark.read.parquet(f"{scratch}/silver/{table}").select(*keys)
         assert sorted(streamed.collect()) == sorted(lake.silver(table).select(*keys).collect()), table
+
+
+def test_topics_land_from_one_file_or_many(spark, scratch, data_dir):
+    for topic in bz.TOPICS:
+        raw = spark.read.parquet(str(data_dir / "sf0.001" / f"{topic.raw_table}.parquet")).limit(20)
+        raw.repartition(3).write.parquet(f"{scratch}/many/{topic.raw_table}.parquet")
+        raw.toPandas().to_parquet(f"{scratch}/{topic.raw_table}.parquet", coerce_timestamps="us")
+    for root in (scratch, f"{scratch}/many"):
+        bz.land_event_streams(spark, root, f"{root}/bronze", f"{root}/ck")
+        assert all(spark.read.parquet(f"{root}/bronze/{t.bronze_table}").count() == 20 for t in bz.TOPICS)
