@@ -7,7 +7,9 @@ one shard.  Where a leaf count is odd, the cut is at the matching quantile.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from supplyweave.llm.common import stash
@@ -22,6 +24,13 @@ AXIS_BITS = 31
 RUNS = 64
 
 
+def _small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table of a few rows that the caller has in hand, as a literal of the plan."""
+    names = [column.split(" ")[0] for column in schema.split(", ")]
+    text = json.dumps([dict(zip(names, row)) for row in rows])
+    return spark.range(1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema.replace(' ', ':').replace(',:', ',')}>>")))
+
+
 def _positions(values: dict[str, Column], docs: DataFrame) -> list[Column]:
     """Each dimension as one long per document: its place between minimum and maximum, then hash bits."""
     top = (1 << AXIS_BITS) - 1
@@ -35,18 +44,18 @@ def _positions(values: dict[str, Column], docs: DataFrame) -> list[Column]:
     return out
 
 
-def _cuts(nodes: DataFrame, searches: DataFrame) -> DataFrame:
-    """The weighted quantile of each node: ``(node, at)``; keys up to ``at`` go left.
+def _cuts(nodes: DataFrame, searches: list[tuple[int, int, int, float]]) -> dict[int, int]:
+    """The weighted quantile of each node: keys up to it go left.
 
-    ``nodes`` has ``node, key, size``; ``searches`` has ``node, low, high``
-    (the range of keys) and ``goal``, the bytes that should go left.
+    ``nodes`` has ``node, key, size``; ``searches`` has node, lowest and highest
+    key, and the bytes that should go left.
     """
     spark = nodes.sparkSession
-    schema = "node int, low long, high long, below long, goal double"
-    open_rows = [(r.node, r.low, r.high, 0, r.goal) for r in searches.collect()]
+    schema = "node int, low bigint, high bigint, below bigint, goal double"
+    open_rows = [(node, low, high, 0, goal) for node, low, high, goal in searches]
     done = []
     while open_rows:
-        ranges = F.broadcast(spark.createDataFrame(open_rows, schema))
+        ranges = F.broadcast(_small_table(spark, open_rows, schema))
         width = F.floor((F.col("high") - F.col("low")) / BINS) + 1
         bins = (
             nodes.join(ranges, "node").where("key between low and high")
@@ -67,7 +76,7 @@ def _cuts(nodes: DataFrame, searches: DataFrame) -> DataFrame:
                 open_rows.append((r.node, r.b.low, r.b.high, below, r.goal))
             else:  # one key is left: it goes to the side that is then nearer to its goal
                 done.append((r.node, r.b.low - (r.goal - below < r.b["size"] / 2)))
-    return spark.createDataFrame(done, "node int, at long")
+    return dict(done)
 
 
 def shard_documents(
@@ -112,21 +121,21 @@ def shard_documents(
         shards = max(1, -(-(sized.agg(F.sum("size")).first()[0] or 0) // target_bytes))
 
     # A node is the number of its first shard; how many shards it has follows from the cuts above it.
-    leaves = {0: shards}
+    spark, leaves = docs.sparkSession, {0: shards}
     while any(n > 1 for n in leaves.values()):
         wide = [
             F.struct((F.shiftright(F.max(n), AXIS_BITS) - F.shiftright(F.min(n), AXIS_BITS)).alias("width"), F.lit(-i).alias("axis"), F.min(n).alias("low"), F.max(n).alias("high"))
             for i, n in enumerate(names)
         ]
         widest = F.greatest(*wide) if len(wide) > 1 else wide[0]
-        halves = placed.sparkSession.createDataFrame([(k, n // 2 / n, k + n // 2) for k, n in leaves.items() if n > 1], "node int, share double, right int")
+        halves = _small_table(spark, [(k, n // 2 / n, k + n // 2) for k, n in leaves.items() if n > 1], "node int, share double, right int")
         nodes = placed.groupBy("node").agg(widest.alias("w"), F.sum("size").alias("bytes")).join(F.broadcast(halves), "node")
         chosen = [(r.node, -r.w.axis, r.w.low, r.w.high, r.bytes * r.share, r.right) for r in nodes.collect()]
-        cut = placed.sparkSession.createDataFrame(chosen, "node int, axis int, low long, high long, goal double, right int")
+        cut = _small_table(spark, [row[:2] for row in chosen], "node int, axis int")
         key = F.element_at(F.array(*names), F.col("axis") + 1)
-        ahead = placed.join(F.broadcast(cut.select("node", "axis")), "node").select("node", key.alias("key"), "size")
-        at = {r.node: r.at for r in _cuts(ahead, cut).collect()}
-        sides = placed.sparkSession.createDataFrame([(n, axis, at[n], right) for n, axis, *_, right in chosen], "node int, axis int, at long, right int")
+        ahead = placed.join(F.broadcast(cut), "node").select("node", key.alias("key"), "size")
+        at = _cuts(ahead, [(node, low, high, goal) for node, _, low, high, goal, _ in chosen])
+        sides = _small_table(spark, [(n, axis, at[n], right) for n, axis, *_, right in chosen], "node int, axis int, at bigint, right int")
         placed = placed.join(F.broadcast(sides), "node", "left").select(
             "doc_id", "size", "text_crc32", *names, F.when(key > F.col("at"), F.col("right")).otherwise(F.col("node")).alias("node")
         )
