@@ -256,11 +256,11 @@ def nearest_neighbours(
     Equal vectors are one node of the graph, which stands for the ``k + 1``
     smallest of their ids; no query can need more of them.
     """
-    usable = table.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")).where(
+    usable = table.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("asks")).where(
         F.col("vec_id").isNotNull() & _usable(F.col("vector"))
     )
     same = F.struct(F.xxhash64(F.lit(1), "vector").alias("a"), F.xxhash64(F.lit(2), "vector").alias("b"))
-    marked = stash(usable.select("vec_id", "vector", same.alias("same"), is_query.alias("asks")), "vectors")
+    marked = stash(usable.select("vec_id", "vector", same.alias("same"), "asks"), "vectors")
     rank = F.dense_rank().over(Window.partitionBy("same").orderBy("vec_id"))
     few = marked.select("same", "vec_id", rank.alias("rank")).where(F.col("rank") <= k + 1)
     copies = few.groupBy("same").agg(F.sort_array(F.collect_set("vec_id")).alias("copies")).select("copies", F.col("copies")[0].alias("node"))
