@@ -73,10 +73,6 @@ def is_severe(c: str | Column) -> Column:
     return F.lower(F.coalesce(col_of(c), F.lit(""))).isin("high", "critical")
 
 
-def typed_null(data_type: str) -> Column:
-    return F.lit(None).cast(data_type)
-
-
 def pick_one(
     df: DataFrame,
     keys: Sequence[str],
@@ -106,10 +102,6 @@ def text_order(cols: Iterable[str]) -> list[Column]:
     return [F.col(c).cast("string") for c in cols]
 
 
-def count_if(pred: Column) -> Column:
-    return F.count_if(pred)
-
-
 def sum_if(pred: Column) -> Column:
     """Count of rows meeting ``pred`` as a bigint sum (null when no rows)."""
     return F.sum(F.when(pred, F.lit(1)).otherwise(F.lit(0))).cast("bigint")

@@ -232,6 +232,29 @@ ARRIVAL = ["eventhub_enqueued_timestamp", "eventhub_partition", "eventhub_offset
 DATE_FIELDS = ("shipment_date", "expected_delivery_date", "actual_delivery_date")
 
 
+def _text_only(text: Column, path: Column | str) -> Column:
+    """``text`` as ``from_json`` read it, but null if ``path`` of ``raw_payload`` holds an object or array.
+
+    ``from_json`` writes those out as JSON text.  Only text that begins like one is looked up again.
+    """
+    value = F.try_variant_get(F.try_parse_json(F.col("raw_payload")), path, "variant")
+    return F.when(~passes(text.rlike(r"^[\[{]")) | (F.schema_of_variant(value) == "STRING"), text)
+
+
+def _plain_items(items: Column) -> Column:
+    """Order lines with null for objects and arrays in their text fields; other lines stay as they are."""
+    names = [f.name for f in ITEM_SCHEMA if f.dataType == S]
+    nested = F.exists(items, lambda i: F.concat_ws("\n", *[i[n] for n in names]).rlike(r"(?m)^[\[{]"))
+
+    def plain(item: Column, k: Column) -> Column:
+        for n in names:
+            path = F.concat(F.lit("$.payload.items["), k.cast("string"), F.lit(f"].{n}"))
+            item = item.withField(n, _text_only(item[n], path))
+        return item
+
+    return F.when(passes(nested), F.transform(items, plain)).otherwise(items)
+
+
 def parse_envelope(bronze: DataFrame, payload: T.StructType) -> DataFrame:
     """Parse ``raw_payload`` and flatten envelope and payload into typed columns.
 
@@ -246,10 +269,16 @@ def parse_envelope(bronze: DataFrame, payload: T.StructType) -> DataFrame:
     cols: list[Column] = []
     for f in ENVELOPE_FIELDS:
         c = F.col(f"__e.{f}")
-        cols.append((iso_timestamp(c) if f == "event_timestamp" else c).alias(f))
-    for f in payload.fieldNames():
-        c = F.col(f"__e.payload.{f}")
-        cols.append((iso_date(c) if f in DATE_FIELDS else c).alias(f))
+        cols.append((iso_timestamp(c) if f == "event_timestamp" else _text_only(c, f"$.{f}")).alias(f))
+    for f in payload:
+        c = F.col(f"__e.payload.{f.name}")
+        if f.name in DATE_FIELDS:
+            c = iso_date(c)
+        elif f.name == "items":
+            c = _plain_items(c)
+        elif f.dataType == S:
+            c = _text_only(c, f"$.payload.{f.name}")
+        cols.append(c.alias(f.name))
     lineage = [
         F.col("eventhub_name"), F.col("eventhub_partition"), F.col("eventhub_offset"),
         F.col("eventhub_enqueued_timestamp"), F.col("_ingestion_timestamp").alias("bronze_ingestion_timestamp"),
@@ -276,9 +305,8 @@ def first_arrival(df: DataFrame, keys: Sequence[str], extra_order: Sequence[str]
     return pick_one(df, list(keys), order, greatest=False)
 
 
-def candidates(bronze: DataFrame, spec: EventSpec) -> DataFrame:
-    """Parsed, deduplicated rows of one silver table, before its rules."""
-    parsed = parse_envelope(bronze, spec.payload)
+def first_arrivals(parsed: DataFrame, spec: EventSpec) -> DataFrame:
+    """The rows of one silver table before its rules, from parsed events."""
     if spec.table == "order_items":
         rows = first_arrival(explode_items(parsed), spec.keys, extra_order=["item_position"])
     else:
@@ -286,8 +314,9 @@ def candidates(bronze: DataFrame, spec: EventSpec) -> DataFrame:
     return rows.select(*spec.columns)
 
 
-def rule_outcomes(spec: EventSpec) -> list[Column]:
-    return [passes(pred).alias(name) for name, pred in spec.predicates()]
+def candidates(bronze: DataFrame, spec: EventSpec) -> DataFrame:
+    """Parsed, deduplicated rows of one silver table, before its rules."""
+    return first_arrivals(parse_envelope(bronze, spec.payload), spec)
 
 
 def all_rules(spec: EventSpec) -> Column:
@@ -316,20 +345,6 @@ def build_silver(bronze: DataFrame, spec: EventSpec, processed_at: Column | None
     return finish(candidates(bronze, spec).filter(all_rules(spec)), spec, processed_at)
 
 
-def quarantine(bronze: DataFrame, spec: EventSpec) -> DataFrame:
-    """Every candidate row with the sorted names of the rules it breaks."""
-    rows = candidates(bronze, spec)
-    item = F.col("order_item_id") if spec.table == "order_items" else F.lit(None).cast("string")
-    return rows.select(
-        F.lit(spec.table).alias("table_name"),
-        F.col("event_id"),
-        item.alias("order_item_id"),
-        failed_rules(spec).alias("failed_rules"),
-    ).select(
-        "table_name", "event_id", "order_item_id", (F.size("failed_rules") == 0).alias("accepted"), "failed_rules"
-    )
-
-
 def split_rejects(rows: DataFrame, spec: EventSpec) -> tuple[DataFrame, DataFrame]:
     """Accepted rows, and rejected rows carrying ``failed_rules``; together they are the input."""
     tagged = rows.withColumn("failed_rules", failed_rules(spec))
@@ -338,6 +353,9 @@ def split_rejects(rows: DataFrame, spec: EventSpec) -> tuple[DataFrame, DataFram
     return accepted, rejected
 
 
-def rule_failure_counts(rows: DataFrame, spec: EventSpec) -> list[Column]:
-    """One ``count_if`` per rule, for ``observe`` metrics or a one-pass audit."""
-    return [F.count_if(~passes(pred)).alias(name) for name, pred in spec.predicates()]
+def rule_failures(rows: DataFrame, spec: EventSpec) -> DataFrame:
+    """One row per rule: how many rows break it, and how many there are."""
+    failed = [F.count_if(~passes(pred)).alias(name) for name, pred in spec.predicates()]
+    counts = rows.agg(F.count(F.lit(1)).alias("candidate_count"), *failed)
+    per_rule = [F.struct(F.lit(n).alias("rule_name"), F.col(n).alias("failed_count")) for n in spec.rule_names()]
+    return counts.select(F.inline(F.array(*per_rule)), "candidate_count")

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from supplyweave.operators import masters as m
 from supplyweave.operators import quality as dq
+from supplyweave.operators.events import SPECS
 from supplyweave.plans.lake import Lake
 from supplyweave.sources.masters import MASTERS, land_master
 from supplyweave.sources.tables import read_if_stored
 from supplyweave.sources.topics import TOPICS
 from supplyweave.session import lineage_dir
+from supplyweave.streaming.silver import read_silver
 
 MASTER_LINEAGE = ["_source_file_path", "_source_file_name", "_ingestion_timestamp"]
 CLEANERS = {
@@ -103,35 +105,35 @@ def build_silver_masters(
     return counts_frame(spark, rows, "table_name string, row_count bigint")
 
 
-def audit(report: DataFrame, log_path: str | None, fail_on_critical: bool) -> DataFrame:
-    """Save the report first, then judge it."""
+def audit(report: DataFrame, log_path: str | None, fail_on_critical: bool) -> None:
+    """Compute the report once, save it, then judge it; it has one row per rule."""
+    saved = report.sparkSession.createDataFrame(report.collect(), report.schema)
     if log_path:
-        append_log(report, log_path)
+        append_log(saved, log_path)
     if fail_on_critical:
-        dq.enforce(report)
-    return report
+        dq.enforce(saved)
 
 
 # Gold ------------------------------------------------------------------------------------
 class SilverLake(Lake):
-    """A lake whose masters and silver events come from written silver tables."""
+    """A lake whose clean masters and silver events are read from the written tables under ``silver_root``."""
 
-    def __init__(self, spark: SparkSession, silver_root: str, as_of: Column | None = None):
-        super().__init__(spark, silver_root, as_of)
+    def __init__(self, spark: SparkSession, raw_root: str, silver_root: str, as_of: Column | None = None):
+        super().__init__(spark, raw_root, as_of)
+        for table in [*CLEANERS, *SPECS]:
+            self.__dict__[table] = read_silver(spark, silver_root, table)
 
-    def _table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}")
 
-    suppliers = property(lambda self: self._table("suppliers"))
-    products = property(lambda self: self._table("products"))
-    warehouses = property(lambda self: self._table("warehouses"))
-    stores = property(lambda self: self._table("stores"))
-    customers = property(lambda self: self._table("customers"))
-    orders = property(lambda self: self._table("orders"))
-    order_items = property(lambda self: self._table("order_items"))
-    inventory_movements = property(lambda self: self._table("inventory_movements"))
-    shipments = property(lambda self: self._table("shipments"))
-    supplier_performance = property(lambda self: self._table("supplier_performance"))
+def publish_layers(spark: SparkSession, raw_root: str, folder: str) -> tuple[SilverLake, DataFrame]:
+    """Write silver once, then the gold views from it, under ``folder``.
+
+    Returns a lake that reads the written tables, and the rows per gold view.
+    """
+    raw = Lake(spark, raw_root)
+    for table in [*CLEANERS, *SPECS]:
+        write_snapshot(raw.silver(table), f"{folder}/silver/{table}")
+    lake = SilverLake(spark, raw_root, f"{folder}/silver")
+    return lake, refresh_gold_views(lake, f"{folder}/gold")
 
 
 def refresh_gold_views(lake: Lake, gold_root: str) -> DataFrame:
@@ -192,39 +194,17 @@ def gold_views(lake: Lake) -> dict[str, DataFrame]:
     return {view: getattr(lake, attr) for view, attr in GOLD_VIEW_TABLES.items()}
 
 
-class StreamedLake(Lake):
-    """Masters cleaned from the raw exports; silver events from streamed silver tables."""
-
-    def __init__(self, spark: SparkSession, raw_root: str, silver_root: str, as_of: Column | None = None):
-        super().__init__(spark, raw_root, as_of)
-        self.silver_root = silver_root
-
-    def _silver(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.silver_root}/{name}")
-
-    orders = property(lambda self: self._silver("orders"))
-    order_items = property(lambda self: self._silver("order_items"))
-    inventory_movements = property(lambda self: self._silver("inventory_movements"))
-    shipments = property(lambda self: self._silver("shipments"))
-    supplier_performance = property(lambda self: self._silver("supplier_performance"))
-
-
 def audit_chain(spark: SparkSession, run: str, lake: Lake, fail_on_critical: bool = True) -> DataFrame:
     """Bronze, silver-event and gold audits in turn, each saved to ``run/quality_log`` before it is judged."""
     run_id = run.rsplit("/", 1)[-1]
     log = f"{run}/quality_log"
-    reports = []
     gold = {view: spark.read.parquet(f"{run}/gold/{view}") for view in GOLD_VIEW_TABLES}
     for make in (
         lambda: bronze_audit(spark, bronze_tables(spark, f"{run}/bronze"), run_id),
         lambda: event_audit(spark, lake, run_id),
         lambda: gold_audit(spark, gold, run_id),
     ):
-        report = make()
-        append_log(report, log)
-        reports.append(report)
-        if fail_on_critical:
-            dq.enforce(report)
+        audit(make(), log, fail_on_critical)
     return read_log(spark, log).filter(F.col("run_id") == run_id)
 
 
@@ -234,34 +214,23 @@ RAW_TABLES = [
 ]
 
 
-def raw_inventory(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Rows of each raw input table (exact repeats counted), from Parquet footers where possible."""
-    out = None
-    for t in RAW_TABLES:
-        row = spark.read.parquet(f"{raw_root}/{t}.parquet").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit("raw").alias("layer"), F.lit(t).alias("table_name"), "row_count"
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
+LAYER_TABLES = {
+    "bronze": [ds.bronze_table for ds in MASTERS.values()] + [t.bronze_table for t in TOPICS],
+    "silver": [ds.silver_table for ds in MASTERS.values()] + list(SPECS),
+    "gold": list(GOLD_VIEW_TABLES),
+}
 
 
 def layer_inventory(spark: SparkSession, layer: str, folder: str) -> DataFrame:
-    """Rows of every table (sub-folder) written under ``folder`` for a bronze, silver or gold layer."""
-    from pyspark.errors import AnalysisException
-
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    names = sorted(s.getPath().getName() for s in fs.listStatus(jvm_path) if s.isDirectory())
-    out = None
-    for name in names:
-        if name.startswith(("_", ".")):
-            continue
-        try:
-            df = spark.read.parquet(f"{folder}/{name}")
-        except AnalysisException:
-            continue
-        row = df.agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count"
-        )
-        out = row if out is None else out.unionByName(row)
+    """Rows of every table of the raw, bronze, silver or gold layer stored under ``folder``; missing tables are left out."""
+    if layer == "raw":
+        paths = {t: f"{folder}/{t}.parquet" for t in RAW_TABLES}
+    else:
+        paths = {t: f"{folder}/{t}" for t in LAYER_TABLES[layer]}
+    out = spark.createDataFrame([], "layer string, table_name string, row_count bigint")
+    for name, path in sorted(paths.items()):
+        stored = read_if_stored(spark, path)
+        if stored is not None:
+            count = stored.agg(F.count(F.lit(1)).alias("row_count"))
+            out = out.union(count.select(F.lit(layer), F.lit(name), "row_count"))
     return out

@@ -70,19 +70,12 @@ silver_supplier_performance = _silver("supplier_performance")
 
 
 def event_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every silver candidate row, accepted or quarantined with the rules it breaks."""
+    """Store accepted and rejected events in a new run folder; every row with the rules it breaks."""
+    run = _jobs.run_folder(spark, "quarantine")
     lake = Lake(spark, root)
-    parts = [
-        ev.quarantine(lake.bronze("orders"), ev.ORDERS),
-        ev.quarantine(lake.bronze("orders"), ev.ORDER_ITEMS),
-        ev.quarantine(lake.bronze("inventory"), ev.INVENTORY_MOVEMENTS),
-        ev.quarantine(lake.bronze("shipments"), ev.SHIPMENTS),
-        ev.quarantine(lake.bronze("supplier_performance"), ev.SUPPLIER_PERFORMANCE),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for topic in TOPICS:
+        _silver_streams.write_silver_tables(lake.bronze(topic.name), topic.event_type, run)
+    return _silver_streams.verdicts(spark, run)
 
 
 # Gold views -------------------------------------------------------------------------
@@ -418,8 +411,8 @@ def event_quality_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_quality_audit(spark: SparkSession, root: str) -> DataFrame:
-    """90-rule audit of the ten gold views."""
-    lake = Lake(spark, root)
+    """Publish the ten gold views in a new run folder and audit them with 90 rules."""
+    lake, _ = _jobs.publish_layers(spark, root, _jobs.run_folder(spark, "gold"))
     return _jobs.gold_audit(spark, _jobs.gold_views(lake))
 
 
@@ -460,9 +453,19 @@ def build_silver_events(spark: SparkSession, root: str) -> DataFrame:
     return _jobs.counts_frame(spark, rows, "table_name string, row_count bigint")
 
 
+def event_drop_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the topics into silver, late rows included; the rows that each silver rule rejects."""
+    run = _jobs.run_folder(spark, "drops")
+    _bronze_streams.land_event_streams(spark, root, f"{run}/bronze", f"{run}/checkpoints/bronze")
+    _silver_streams.build_silver_events(
+        spark, f"{run}/bronze", f"{run}/silver", f"{run}/checkpoints/silver", lateness=None
+    )
+    return _silver_streams.drop_counts(spark, f"{run}/silver")
+
+
 def refresh_gold_views(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the ten gold views as snapshots in a new run folder; rows per view."""
-    return _jobs.refresh_gold_views(Lake(spark, root), _jobs.run_folder(spark, "gold"))
+    """Write silver, then the ten gold views, as snapshots in a new run folder; rows per view."""
+    return _jobs.publish_layers(spark, root, _jobs.run_folder(spark, "gold"))[1]
 
 
 def scheduled_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -470,14 +473,16 @@ def scheduled_refresh(spark: SparkSession, root: str) -> DataFrame:
     run = _jobs.run_folder(spark, "scheduled")
     _bronze_streams.land_event_streams(spark, root, f"{run}/bronze", f"{run}/checkpoints/bronze")
     _silver_streams.build_silver_events(spark, f"{run}/bronze", f"{run}/silver", f"{run}/checkpoints/silver")
-    lake = _jobs.StreamedLake(spark, root, f"{run}/silver")
+    _jobs.land_master_files(spark, root, f"{run}/bronze")
+    _jobs.build_silver_masters(spark, f"{run}/bronze", f"{run}/silver", fail_on_critical=False)
+    lake = _jobs.SilverLake(spark, root, f"{run}/silver")
     _jobs.refresh_gold_views(lake, f"{run}/gold")
     return _jobs.audit_chain(spark, run, lake, fail_on_critical=False)
 
 
-def layer_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Row count of every raw input table of the supply-chain domain."""
-    return _jobs.raw_inventory(spark, root)
+def layer_inventory(spark: SparkSession, root: str, layer: str = "raw") -> DataFrame:
+    """Row count of every table of a layer; ``root`` is the folder that holds the layer."""
+    return _jobs.layer_inventory(spark, layer, root)
 
 
 def event_replay_export(spark: SparkSession, root: str) -> DataFrame:
@@ -487,8 +492,13 @@ def event_replay_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_supply_graph(spark: SparkSession, root: str) -> DataFrame:
-    """Build the graph, merge it into a stored graph in a new run folder, check readiness; rows per table."""
-    return _graph_plans.build_and_merge(Lake(spark, root), _jobs.run_folder(spark, "graph"), fail_on_critical=False)
+    """Write silver and gold, build the graph from them in a new run folder and check it; rows per table.
+
+    Raises :class:`~supplyweave.operators.quality.QualityError` if the graph is not ready for use.
+    """
+    run = _jobs.run_folder(spark, "graph")
+    lake, _ = _jobs.publish_layers(spark, root, run)
+    return _graph_plans.build_and_merge(lake, run)
 
 
 def event_dedup_bounded(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,8 @@ import datetime as dt
 from supplyweave.operators import contracts
 from supplyweave.operators import events as ev
 
+from supplyweave.sources.topics import TOPICS
+
 from .builders import bronze, event, item, movement, order
 
 
@@ -64,7 +66,8 @@ def test_shipment_flow_and_month_rules(spark):
     rows = ev.build_silver(b, ev.SHIPMENTS).collect()
     assert [r["event_id"] for r in rows] == ["e2"]
     assert rows[0]["shipment_date"] is None and rows[0]["expected_delivery_date"] == dt.date(2026, 3, 2)
-    q = {r["event_id"]: r["failed_rules"] for r in ev.quarantine(b, ev.SHIPMENTS).collect()}
+    _, rejected = ev.split_rejects(ev.candidates(b, ev.SHIPMENTS), ev.SHIPMENTS)
+    q = {r["event_id"]: r["failed_rules"] for r in rejected.collect()}
     assert q["e1"] == ["valid_supplier_to_warehouse_flow"]
     assert q["e3"] == ["valid_shipment_status"] and q["e4"] == ["valid_delay_days"]
 
@@ -79,16 +82,27 @@ def test_shipment_flow_and_month_rules(spark):
 
 
 def test_quarantine_accepted_equals_silver(spark, data_dir):
+    from supplyweave import queries
     from supplyweave.plans.lake import Lake
 
-    lake = Lake(spark, str(data_dir / "sf0.001"))
-    for spec, topic in ((ev.ORDERS, "orders"), (ev.INVENTORY_MOVEMENTS, "inventory"), (ev.SHIPMENTS, "shipments")):
-        b = lake.bronze(topic)
-        q = ev.quarantine(b, spec)
-        accepted = q.filter("accepted").select("event_id")
-        silver = ev.build_silver(b, spec).select("event_id")
-        assert sorted(accepted.collect()) == sorted(silver.collect())
-        assert q.count() == ev.candidates(b, spec).count()
+    root = str(data_dir / "sf0.001")
+    lake = Lake(spark, root)
+    verdicts = queries.event_quarantine(spark, root).collect()
+    for topic in TOPICS:
+        for table in ev.TABLES_BY_EVENT_TYPE[topic.event_type]:
+            rows = [r for r in verdicts if r["table_name"] == table]
+            accepted = [r["event_id"] for r in rows if r["accepted"]]
+            assert sorted(accepted) == sorted(r["event_id"] for r in lake.silver(table).select("event_id").collect())
+            assert all(r["accepted"] == (not r["failed_rules"]) for r in rows)
+            assert len(rows) == ev.candidates(lake.bronze(topic.name), ev.SPECS[table]).count()
+
+
+def test_text_fields_take_scalars_only(spark):
+    lines = [item({"x": 1}, "P1", 1, 1.0), item("[x", 7, 1, 1.0)]
+    b = bronze(spark, "order_created", [order("a", order_id={"x": 1}), order("b", order_id='{"x": 1}', items=lines)])
+    rows = {r["event_id"]: r for r in ev.parse_envelope(b, ev.ORDERS.payload).collect()}
+    assert rows["a"]["order_id"] is None and rows["b"]["order_id"] == '{"x": 1}'
+    assert [(i["order_item_id"], i["product_id"]) for i in rows["b"]["items"]] == [(None, "P1"), ("[x", "7")]
 
 
 def test_contract_keywords(spark):

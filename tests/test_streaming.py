@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from supplyweave.operators import events as ev
-from supplyweave.sources.topics import TOPIC_BY_NAME, land_events
+from supplyweave.sources.topics import TOPIC_BY_NAME, TOPICS, land_events
 from supplyweave.streaming import bronze as bz
 from supplyweave.streaming import silver as sv
 
 from .builders import order, records
+from .conftest import rows_of
 
 
 def test_landing_resumes_exactly(spark, scratch, data_dir):
@@ -30,43 +34,77 @@ def test_landing_resumes_exactly(spark, scratch, data_dir):
     )
 
 
-def _silver_run(spark, scratch, bounded):
-    spec = ev.ORDERS
-    t = dt.datetime(2026, 3, 1)
-    batches = [
-        [order("a", ts="2026-03-01T10:00:00Z")],
-        [order("b", ts="2026-03-01T12:00:00Z")],
-        [order("c", ts="2026-03-01T12:01:00Z")],
-        [order("late", ts="2026-03-01T10:05:00Z"), order("a", ts="2026-03-01T12:02:00Z")],
-    ]
-    for k, batch in enumerate(batches):
-        land_events(records(spark, "order_created", batch, t + dt.timedelta(hours=k)), "order_created").write.parquet(
-            f"{scratch}/bronze/orders_events_raw/batch={k}"
-        )
-        schema = spark.read.parquet(f"{scratch}/bronze/orders_events_raw").schema
-        stream = spark.readStream.schema(schema).parquet(f"{scratch}/bronze/orders_events_raw")
-        rows, _ = sv.silver_stream(stream.drop("batch"), spec, bounded=bounded)
-        (rows.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck")
-         .trigger(availableNow=True).start(f"{scratch}/silver").awaitTermination())
-    return sorted(r["event_id"] for r in spark.read.parquet(f"{scratch}/silver").collect())
+def _landed(spark, k, batch):
+    """A batch of orders as landed at hour ``k``, after those of the hours before."""
+    rows = land_events(records(spark, "order_created", batch, dt.datetime(2026, 3, 1, k)), "order_created")
+    return rows.withColumn("eventhub_offset", F.col("eventhub_offset") + 10 * k)
+
+
+def _orders_bronze(spark, folder, k, batch):
+    """Add a batch of orders to a bronze table and return the table as a stream."""
+    _landed(spark, k, batch).write.parquet(f"{folder}/batch={k}")
+    return spark.readStream.schema(spark.read.parquet(folder).schema).parquet(folder).drop("batch")
+
+
+BATCHES = [
+    [order("a", ts="2026-03-01T10:00:00Z")],
+    [order("b", ts="2026-03-01T12:00:00Z"), order("bad", total=-1.0, ts="2026-03-01T12:00:00Z")],
+    [order("c", ts="2026-03-01T12:01:00Z"), order("bad", ts="2026-03-01T12:01:00Z")],
+    [order("late", ts="2026-03-01T10:05:00Z"), order("a", ts="2026-03-01T12:02:00Z")],
+]
+
+
+def _streamed_orders(spark, scratch, lateness):
+    for k, batch in enumerate(BATCHES):
+        stream = _orders_bronze(spark, f"{scratch}/bronze", k, batch)
+        sv.start_silver(stream, "order_created", f"{scratch}/silver", f"{scratch}/ck", lateness).awaitTermination()
+    return sorted(r["event_id"] for r in sv.read_silver(spark, f"{scratch}/silver", "orders").collect())
 
 
 def test_late_rows_drop_and_state_expiry(spark, scratch):
-    assert _silver_run(spark, f"{scratch}/unbounded", bounded=False) == ["a", "b", "c"]
-    assert _silver_run(spark, f"{scratch}/bounded", bounded=True) == ["a", "a", "b", "c"]
+    assert _streamed_orders(spark, f"{scratch}/unbounded", "10 minutes") == ["a", "b", "c"]
+    for k, batch in enumerate(BATCHES):
+        stream = _orders_bronze(spark, f"{scratch}/bronze", k, [e for e in batch if e["event_id"] != "bad"])
+        parsed = ev.parse_envelope(stream, ev.ORDERS.payload)
+        kept = sv.dedupe_events(sv.with_lateness(parsed), ["event_id"]).select("event_id")
+        (kept.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck")
+         .trigger(availableNow=True).start(f"{scratch}/bounded").awaitTermination())
+    assert sorted(r[0] for r in spark.read.parquet(f"{scratch}/bounded").collect()) == ["a", "a", "b", "c"]
+
+
+def test_drop_counts_and_quarantine_do_not_depend_on_batches(spark, scratch):
+    assert _streamed_orders(spark, f"{scratch}/many", None) == ["a", "b", "c", "late"]
+    everything = reduce(DataFrame.union, [_landed(spark, k, batch) for k, batch in enumerate(BATCHES)])
+    sv.write_silver_tables(everything, "order_created", f"{scratch}/one")
+    for run in ("many", "one"):
+        folder = f"{scratch}/many/silver" if run == "many" else f"{scratch}/one"
+        counts = sv.drop_counts(spark, folder)
+        found = {(r["table_name"], r["rule_name"]): r["failed_count"] for r in counts.collect()}
+        assert len(found) == len(ev.ORDERS.rules) + len(ev.ORDER_ITEMS.rules)
+        assert {k: n for k, n in found.items() if n} == {("orders", "valid_order_total"): 1}
+        assert {r["candidate_count"] for r in counts.collect()} == {5}
+        rejected = spark.read.parquet(f"{folder}/quarantine/orders").collect()
+        assert [(r["event_id"], r["order_total"], r["failed_rules"]) for r in rejected] == [
+            ("bad", -1.0, ["valid_order_total"])
+        ]
 
 
 def test_streamed_silver_equals_batch(spark, scratch, data_dir):
+    """Also when the bronze tables hold their rows in several files and in no order."""
     from supplyweave.plans.lake import Lake
 
     root = str(data_dir / "sf0.001")
-    bz.land_event_streams(spark, root, f"{scratch}/bronze", f"{scratch}/ck/bronze")
+    bz.land_event_streams(spark, root, f"{scratch}/landed", f"{scratch}/ck/bronze")
+    for t in TOPICS:
+        landed = spark.read.parquet(f"{scratch}/landed/{t.bronze_table}")
+        landed.repartition(4, F.xxhash64("eventhub_offset")).sortWithinPartitions(F.xxhash64("raw_payload")).write.parquet(
+            f"{scratch}/bronze/{t.bronze_table}"
+        )
     sv.build_silver_events(spark, f"{scratch}/bronze", f"{scratch}/silver", f"{scratch}/ck/silver")
     lake = Lake(spark, root)
     for table in ev.SPECS:
-        keys = ev.SPECS[table].keys
-        streamed = spark.read.parquet(f"{scratch}/silver/{table}").select(*keys)
-        assert sorted(streamed.collect()) == sorted(lake.silver(table).select(*keys).collect()), table
+        batch = lake.silver(table).drop("bronze_ingestion_timestamp", "_silver_processed_at")
+        assert rows_of(sv.read_silver(spark, f"{scratch}/silver", table), batch.columns) == rows_of(batch), table
 
 
 def test_topics_land_from_one_file_or_many(spark, scratch, data_dir):
