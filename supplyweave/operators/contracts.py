@@ -5,18 +5,21 @@ required, additionalProperties, const, enum, minimum, maximum, pattern,
 items, minItems).  :func:`contract_violations` lists every violation of every
 record as (path, keyword, message) rows with no per-row Python:
 
-1. each record is parsed once with ``try_parse_json`` and emits one entry per
-   value and per object of the contract (static paths, plus one per array
-   element), carrying the id of the constraint set that applies;
-2. the entries are joined to the contract's constraint table (a few dozen
+1. each record is parsed with ``try_parse_json``; those whose JSON schema and
+   values plainly meet the contract, normally almost all, go no further;
+2. the others emit one entry per value and per object of the contract (static
+   paths, plus one per array element), carrying the id of the constraint set
+   that applies;
+3. the entries are joined to the contract's constraint table (a few dozen
    rows, broadcast);
-3. one small set of generic checks runs on each entry.
+4. one small set of generic checks runs on each entry.
 
 Conventions: ``path`` joins the instance path with ``.``, ``<root>`` at the
 top; ``required`` and ``additionalProperties`` report the object's own path;
 a whole number written ``2.0`` counts as an integer, a quoted number does not;
 ``format`` is not enforced; a value that is not valid JSON gives one
-``json`` row at ``<root>``.
+``json`` row at ``<root>``, and so does an object that repeats a key, which
+Spark's parser refuses.
 """
 
 from __future__ import annotations
@@ -140,11 +143,11 @@ CONTRACTS = {
 INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 FRACTIONAL = ("DOUBLE", "FLOAT")
 ENTRY = "struct<record_path:string,spec_id:int,value:variant>"
-VIOLATION = "array<struct<path:string,keyword:string,message:string>>"
-
-
-def a_type() -> str:
-    return VIOLATION
+# Types of plainly valid values, as schema_of_variant writes them and as they are read.
+SCHEMA_TEXT = {
+    "string": "STRING", "integer": "BIGINT", "number": r"(BIGINT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))", "null": "VOID",
+}
+READ_AS = {"string": "string", "integer": "bigint", "number": "double"}
 
 
 @dataclass
@@ -288,18 +291,82 @@ def _checks() -> Column:
     return F.filter(F.concat(scalar, required, additional), lambda e: e.isNotNull())
 
 
+def _schema_pattern(fields: Sequence[Field]) -> str:
+    """Pattern of the schema text of an object that has exactly these fields with valid types."""
+    parts = []
+    for f in sorted(fields, key=lambda f: f.name):
+        if f.properties is not None:
+            kind = _schema_pattern(f.properties)
+        elif f.items is not None:
+            kind = f"ARRAY<{_schema_pattern(f.items)}>"
+        else:
+            kind = "(" + "|".join(SCHEMA_TEXT[t] for t in f.type) + ")"
+        parts.append(f"{f.name}: {kind}")
+    return "OBJECT<" + ", ".join(parts) + ">"
+
+
+def _read_type(fields: Sequence[Field]) -> str:
+    def one(f: Field) -> str:
+        if f.properties is not None:
+            return _read_type(f.properties)
+        return f"array<{_read_type(f.items)}>" if f.items is not None else READ_AS[f.type[0]]
+
+    return "struct<" + ",".join(f"{f.name}:{one(f)}" for f in fields) + ">"
+
+
+def _values_valid(record: Column, fields: Sequence[Field]) -> Column:
+    """All values are there and within their constraints."""
+    ok = F.lit(True)
+    for f in fields:
+        value = record[f.name]
+        if "null" not in f.type:
+            ok = ok & value.isNotNull()
+        if f.const is not None:
+            ok = ok & (value == f.const)
+        if f.enum is not None:
+            ok = ok & value.isin(*f.enum)
+        if f.minimum is not None:
+            ok = ok & (value >= f.minimum)
+        if f.maximum is not None:
+            ok = ok & (value <= f.maximum)
+        if f.pattern is not None:
+            ok = ok & value.rlike(f.pattern)
+        if f.properties is not None:
+            ok = ok & _values_valid(value, f.properties)
+        if f.items is not None:
+            ok = ok & (F.size(value) >= (f.min_items or 0)) & F.forall(value, lambda x: _values_valid(x, f.items))
+    return ok
+
+
+def _parse(text: Column) -> Column:
+    """``text`` as a variant, or null if it is not exactly one JSON value.
+
+    The parser ignores what follows a value.  Inside an array and inside an
+    object there is no text that both let follow.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(in_array.isNotNull(), F.variant_get(in_object, "$.v", "variant"))
+
+
 def _violation_rows(bronze: DataFrame, contract: Sequence[Field]) -> DataFrame:
     """(record id, topic, partition, offset, event id, path, keyword, message) per violation."""
     specs, entries, json_id = _plan(contract)
     spark = bronze.sparkSession
     spec_table = F.broadcast(spark.createDataFrame(specs.rows, SPEC_SCHEMA))
+    value = _parse(F.col("raw_payload"))
+    right_schema = F.schema_of_variant(value).rlike(f"^{_schema_pattern(contract)}$")
+    record = F.try_variant_get(value, "$", _read_type(contract))
+    # The lambda reads the record once for all its checks. The record id keeps the filter above the projection.
+    values_valid = F.forall(F.array(record), lambda r: _values_valid(r, contract))
     parsed = bronze.select(
         F.monotonically_increasing_id().alias("record_id"),
         F.col("eventhub_name").alias("topic"),
         F.col("eventhub_partition").alias("partition"),
         F.col("eventhub_offset").alias("offset"),
-        F.try_parse_json(F.col("raw_payload")).alias("__v"),
-    )
+        value.alias("__v"),
+        F.coalesce(right_schema & values_valid, F.lit(False)).alias("__valid"),
+    ).where("not __valid")
     obj_root = F.schema_of_variant(F.col("__v")).startswith("OBJECT")
     all_entries = F.when(
         F.col("__v").isNull(), F.array(_entry(F.lit("<root>"), json_id, F.lit(None).cast("variant")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 
 from supplyweave.operators import contracts
@@ -105,6 +106,14 @@ def test_text_fields_take_scalars_only(spark):
     assert [(i["order_item_id"], i["product_id"]) for i in rows["b"]["items"]] == [(None, "P1"), ("[x", "7")]
 
 
+def test_contract_reports_text_after_a_value(spark):
+    """The texts after the first are deliberately broken for the test."""
+    good = json.dumps(order())
+    b = bronze(spark, "order_created", [f" {good} \n", f"{good} junk", f"{good}] x", f"{good}}} x", f"{good},{good}", ""])
+    found = contracts.contract_violations(b, contracts.ORDER_CREATED).select("offset", "path", "keyword").collect()
+    assert sorted(map(tuple, found)) == [(k, "<root>", "json") for k in range(1, 6)]
+
+
 def test_contract_keywords(spark):
     good = order()
     missing = {k: v for k, v in order().items() if k != "correlation_id"}
