@@ -474,7 +474,7 @@ def scheduled_refresh(spark: SparkSession, root: str) -> DataFrame:
     _bronze_streams.land_event_streams(spark, root, f"{run}/bronze", f"{run}/checkpoints/bronze")
     _silver_streams.build_silver_events(spark, f"{run}/bronze", f"{run}/silver", f"{run}/checkpoints/silver")
     _jobs.land_master_files(spark, root, f"{run}/bronze")
-    _jobs.build_silver_masters(spark, f"{run}/bronze", f"{run}/silver", fail_on_critical=False)
+    _jobs.build_silver_masters(spark, f"{run}/bronze", f"{run}/silver", f"{run}/quality_log", fail_on_critical=False)
     lake = _jobs.SilverLake(spark, root, f"{run}/silver")
     _jobs.refresh_gold_views(lake, f"{run}/gold")
     return _jobs.audit_chain(spark, run, lake, fail_on_critical=False)
