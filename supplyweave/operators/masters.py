@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from supplyweave.functions.columns import iso_timestamp, ladder, pick_one, text_order, trim_spaces
+from supplyweave.functions.columns import iso_timestamp, ladder, passes, pick_one, text_order, trim_spaces
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,51 @@ BANDS = MasterBands()
 # Loyalty tiers in rank order; anything else ranks 0.
 LOYALTY_TIERS = ("bronze", "silver", "gold", "platinum")
 
+# What each master's typed rows must meet to be kept, by column. A null outcome fails.
+KEEP_IF = {
+    "suppliers": {
+        "supplier_id": "supplier_id IS NOT NULL",
+        "supplier_name": "supplier_name IS NOT NULL",
+        "lead_time_days": "lead_time_days >= 0",
+        "reliability_score": "reliability_score BETWEEN 0 AND 1",
+        "quality_score": "quality_score BETWEEN 0 AND 1",
+    },
+    "products": {
+        "product_id": "product_id IS NOT NULL",
+        "product_name": "product_name IS NOT NULL",
+        "supplier_id": "supplier_id IS NOT NULL",
+        "unit_price": "unit_price >= 0",
+        "unit_cost": "unit_cost >= 0",
+    },
+    "warehouses": {
+        "warehouse_id": "warehouse_id IS NOT NULL",
+        "warehouse_name": "warehouse_name IS NOT NULL",
+        "capacity_units": "capacity_units > 0",
+        "current_utilization_pct": "current_utilization_pct BETWEEN 0 AND 1",
+    },
+    "stores": {
+        "store_id": "store_id IS NOT NULL",
+        "store_name": "store_name IS NOT NULL",
+        "warehouse_id": "warehouse_id IS NOT NULL",
+        "size_sq_m": "size_sq_m > 0",
+    },
+    "customers": {
+        "customer_id": "customer_id IS NOT NULL",
+        "customer_name": "customer_name IS NOT NULL",
+        "signup_date": "signup_date IS NOT NULL",
+    },
+}
+
+
+def failed_columns(master: str) -> Column:
+    """Sorted names of the columns that keep a typed row out of its clean master."""
+    names = [F.when(~passes(F.expr(rule)), F.lit(column)) for column, rule in KEEP_IF[master].items()]
+    return F.array_sort(F.array_compact(F.array(*names)))
+
+
+def valid_rows(typed: DataFrame, master: str) -> DataFrame:
+    return typed.filter(" AND ".join(f"({rule})" for rule in KEEP_IF[master].values()))
+
 
 def latest_by_key(df: DataFrame, key: str, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per ``key``: latest ``updated_at`` (null oldest), then the
@@ -61,9 +106,9 @@ def _keep_cols(raw: DataFrame, keep: Sequence[str]) -> list[Column]:
     return [F.col(c) for c in keep if c in raw.columns]
 
 
-def clean_suppliers(raw: DataFrame, keep: Sequence[str] = (), bands: MasterBands = BANDS) -> DataFrame:
-    """Typed suppliers with a reliability band, one row per ``supplier_id``."""
-    typed = raw.select(
+def typed_suppliers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Suppliers with trimmed text and typed columns, invalid rows included."""
+    return raw.select(
         trim_spaces("supplier_id").alias("supplier_id"),
         trim_spaces("supplier_name").alias("supplier_name"),
         trim_spaces("country").alias("country"),
@@ -78,13 +123,11 @@ def clean_suppliers(raw: DataFrame, keep: Sequence[str] = (), bands: MasterBands
         *_stamps(raw),
         *_keep_cols(raw, keep),
     )
-    valid = typed.filter(
-        F.col("supplier_id").isNotNull()
-        & F.col("supplier_name").isNotNull()
-        & (F.col("lead_time_days") >= 0)
-        & F.col("reliability_score").between(0.0, 1.0)
-        & F.col("quality_score").between(0.0, 1.0)
-    )
+
+
+def clean_suppliers(raw: DataFrame, keep: Sequence[str] = (), bands: MasterBands = BANDS) -> DataFrame:
+    """Typed suppliers with a reliability band, one row per ``supplier_id``."""
+    valid = valid_rows(typed_suppliers(raw, keep), "suppliers")
     banded = valid.withColumn(
         "supplier_risk_band",
         ladder(
@@ -101,13 +144,9 @@ def clean_suppliers(raw: DataFrame, keep: Sequence[str] = (), bands: MasterBands
     return latest_by_key(banded, "supplier_id", columns, keep)
 
 
-def clean_products(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed products with margins, one row per ``product_id``.
-
-    Unknown suppliers are kept; NaN prices pass the sign checks because
-    Spark orders NaN above every number.
-    """
-    typed = raw.select(
+def typed_products(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Products with trimmed text and typed columns, invalid rows included."""
+    return raw.select(
         trim_spaces("product_id").alias("product_id"),
         trim_spaces("product_name").alias("product_name"),
         trim_spaces("category").alias("category"),
@@ -122,13 +161,15 @@ def clean_products(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         *_stamps(raw),
         *_keep_cols(raw, keep),
     )
-    valid = typed.filter(
-        F.col("product_id").isNotNull()
-        & F.col("product_name").isNotNull()
-        & F.col("supplier_id").isNotNull()
-        & (F.col("unit_price") >= 0)
-        & (F.col("unit_cost") >= 0)
-    )
+
+
+def clean_products(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed products with margins, one row per ``product_id``.
+
+    Unknown suppliers are kept; NaN prices pass the sign checks because
+    Spark orders NaN above every number.
+    """
+    valid = valid_rows(typed_products(raw, keep), "products")
     margin = F.col("unit_price") - F.col("unit_cost")
     derived = valid.withColumn("gross_margin", margin).withColumn(
         "gross_margin_pct",
@@ -142,9 +183,9 @@ def clean_products(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return latest_by_key(derived, "product_id", columns, keep)
 
 
-def clean_warehouses(raw: DataFrame, keep: Sequence[str] = (), bands: MasterBands = BANDS) -> DataFrame:
-    """Typed warehouses with a utilisation band, one row per ``warehouse_id``."""
-    typed = raw.select(
+def typed_warehouses(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Warehouses with trimmed text and typed columns, invalid rows included."""
+    return raw.select(
         trim_spaces("warehouse_id").alias("warehouse_id"),
         trim_spaces("warehouse_name").alias("warehouse_name"),
         trim_spaces("country").alias("country"),
@@ -155,12 +196,11 @@ def clean_warehouses(raw: DataFrame, keep: Sequence[str] = (), bands: MasterBand
         *_stamps(raw),
         *_keep_cols(raw, keep),
     )
-    valid = typed.filter(
-        F.col("warehouse_id").isNotNull()
-        & F.col("warehouse_name").isNotNull()
-        & (F.col("capacity_units") > 0)
-        & F.col("current_utilization_pct").between(0.0, 1.0)
-    )
+
+
+def clean_warehouses(raw: DataFrame, keep: Sequence[str] = (), bands: MasterBands = BANDS) -> DataFrame:
+    """Typed warehouses with a utilisation band, one row per ``warehouse_id``."""
+    valid = valid_rows(typed_warehouses(raw, keep), "warehouses")
     banded = valid.withColumn(
         "utilization_band",
         ladder(
@@ -176,9 +216,9 @@ def clean_warehouses(raw: DataFrame, keep: Sequence[str] = (), bands: MasterBand
     return latest_by_key(banded, "warehouse_id", columns, keep)
 
 
-def clean_stores(raw: DataFrame, keep: Sequence[str] = (), bands: MasterBands = BANDS) -> DataFrame:
-    """Typed stores with a size band, one row per ``store_id``; unknown warehouses kept."""
-    typed = raw.select(
+def typed_stores(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Stores with trimmed text and typed columns, invalid rows included."""
+    return raw.select(
         trim_spaces("store_id").alias("store_id"),
         trim_spaces("store_name").alias("store_name"),
         trim_spaces("country").alias("country"),
@@ -190,12 +230,11 @@ def clean_stores(raw: DataFrame, keep: Sequence[str] = (), bands: MasterBands =
         *_stamps(raw),
         *_keep_cols(raw, keep),
     )
-    valid = typed.filter(
-        F.col("store_id").isNotNull()
-        & F.col("store_name").isNotNull()
-        & F.col("warehouse_id").isNotNull()
-        & (F.col("size_sq_m") > 0)
-    )
+
+
+def clean_stores(raw: DataFrame, keep: Sequence[str] = (), bands: MasterBands = BANDS) -> DataFrame:
+    """Typed stores with a size band, one row per ``store_id``; unknown warehouses kept."""
+    valid = valid_rows(typed_stores(raw, keep), "stores")
     banded = valid.withColumn(
         "store_size_band",
         ladder(
@@ -211,9 +250,9 @@ def clean_stores(raw: DataFrame, keep: Sequence[str] = (), bands: MasterBands =
     return latest_by_key(banded, "store_id", columns, keep)
 
 
-def clean_customers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Typed customers with a loyalty rank, one row per ``customer_id``."""
-    typed = raw.select(
+def typed_customers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Customers with trimmed text and typed columns, invalid rows included."""
+    return raw.select(
         trim_spaces("customer_id").alias("customer_id"),
         trim_spaces("customer_name").alias("customer_name"),
         trim_spaces("country").alias("country"),
@@ -224,9 +263,11 @@ def clean_customers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         *_stamps(raw),
         *_keep_cols(raw, keep),
     )
-    valid = typed.filter(
-        F.col("customer_id").isNotNull() & F.col("customer_name").isNotNull() & F.col("signup_date").isNotNull()
-    )
+
+
+def clean_customers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed customers with a loyalty rank, one row per ``customer_id``."""
+    valid = valid_rows(typed_customers(raw, keep), "customers")
     tier = F.col("loyalty_tier")
     ranked = valid.withColumn(
         "loyalty_rank",
@@ -237,3 +278,19 @@ def clean_customers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "signup_date", "created_at", "updated_at", "loyalty_rank",
     ]
     return latest_by_key(ranked, "customer_id", columns, keep)
+
+
+TYPED = {
+    "suppliers": typed_suppliers, "products": typed_products, "warehouses": typed_warehouses,
+    "stores": typed_stores, "customers": typed_customers,
+}
+
+
+def rejected_rows(raw: DataFrame, master: str) -> DataFrame:
+    """The raw rows that cleaning drops as invalid, unchanged, with the clean ``entity_id`` and ``failed_columns``.
+
+    A valid row that only loses to another version of its id is not among them.
+    """
+    typed = TYPED[master](raw.select("*", F.struct("*").alias("__raw")), keep=["__raw"])
+    judged = typed.select("__raw.*", F.col(next(iter(KEEP_IF[master]))).alias("entity_id"), failed_columns(master).alias("failed_columns"))
+    return judged.filter(F.size("failed_columns") > 0)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from supplyweave.operators import graph as gr
 from supplyweave.operators import graph_queries as gq
+from supplyweave.operators.order_graph import ORDER_TABLE_KEYS, order_edges, order_nodes
 from supplyweave.plans.lake import Lake
 from supplyweave.sources.tables import read_if_stored
 
@@ -102,28 +103,48 @@ def write_graph(graph: gr.SupplyGraph, folder: str) -> dict[str, int]:
     return counts
 
 
-def merge_graph(spark: SparkSession, updates: gr.SupplyGraph, stored: str | None, target: str) -> gr.SupplyGraph:
-    """Merge ``updates`` into the graph stored at ``stored`` and write the result to ``target``.
+def merge_tables(
+    spark: SparkSession, updates: dict[str, DataFrame], keys: dict[str, list[str]], stored: str | None, target: str
+) -> dict[str, DataFrame]:
+    """Merge ``updates`` into the tables stored at ``stored``, in the order of ``keys``, and write all to ``target``.
 
     Writing to a new folder (never the one being read) keeps the merge safe on
-    plain files: the caller switches to ``target`` once it is complete.
+    plain files: the caller switches to ``target`` once it is complete.  Stored
+    tables without an update are carried over.
     """
     merged = {}
-    for name, keys in gr.TABLE_KEYS.items():
-        new = getattr(updates, name)
-        if new is None:
+    for name, key in keys.items():
+        new = updates.get(name)
+        old = None if stored is None else read_if_stored(spark, f"{stored}/{name}")
+        if new is None and old is None:
             continue
-        new = gr.sanitize(new)
-        if stored is not None:
-            old = read_if_stored(spark, f"{stored}/{name}")
+        if new is None:
+            new = old
+        else:
+            new = gr.sanitize(new)
             if old is not None:
                 # Stored tables written before a column existed are padded with typed nulls.
-                new = gr.upsert(gr.conform(old, new.schema), new, keys)
+                new = gr.upsert(gr.conform(old, new.schema), new, key)
         new.write.mode("overwrite").parquet(f"{target}/{name}")
         merged[name] = spark.read.parquet(f"{target}/{name}")
+    return merged
+
+
+def merge_graph(spark: SparkSession, updates: gr.SupplyGraph, stored: str | None, target: str) -> gr.SupplyGraph:
+    """Merge ``updates`` into the graph stored at ``stored`` and write the result, its order layer included, to ``target``."""
+    merged = merge_tables(spark, updates.tables(), gr.TABLE_KEYS | ORDER_TABLE_KEYS, stored, target)
     return gr.SupplyGraph(**{name: merged.get(name) for name in gr.TABLE_KEYS})
 
 
+def merge_order_layer(lake: Lake, stored: str | None, target: str) -> DataFrame:
+    """Add order nodes, then their edges, to the graph stored at ``stored``; return the edges written to ``target``."""
+    updates = {
+        "orders": order_nodes(lake.orders),
+        "order_edges": order_edges(lake.orders, lake.order_items, lake.customers, lake.products),
+    }
+    return merge_tables(lake.spark, updates, gr.TABLE_KEYS | ORDER_TABLE_KEYS, stored, target)["order_edges"]
+
+
 def graph_of(spark: SparkSession, root: str) -> gr.SupplyGraph:
     return build_graph(Lake(spark, root))
 

@@ -32,6 +32,9 @@ class Lake:
     def raw(self, table: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/{table}.parquet")
 
+    def raw_master(self, master: str) -> DataFrame:
+        return self.raw(MASTERS[master].raw_table)
+
     def bronze(self, topic: str) -> DataFrame:
         t = TOPIC_BY_NAME[topic]
         return land_events(self.raw(t.raw_table), t.event_type, self.as_of)
@@ -39,23 +42,23 @@ class Lake:
     # masters ---------------------------------------------------------------
     @cached_property
     def suppliers(self) -> DataFrame:
-        return masters.clean_suppliers(self.raw(MASTERS["suppliers"].raw_table))
+        return masters.clean_suppliers(self.raw_master("suppliers"))
 
     @cached_property
     def products(self) -> DataFrame:
-        return masters.clean_products(self.raw(MASTERS["products"].raw_table))
+        return masters.clean_products(self.raw_master("products"))
 
     @cached_property
     def warehouses(self) -> DataFrame:
-        return masters.clean_warehouses(self.raw(MASTERS["warehouses"].raw_table))
+        return masters.clean_warehouses(self.raw_master("warehouses"))
 
     @cached_property
     def stores(self) -> DataFrame:
-        return masters.clean_stores(self.raw(MASTERS["stores"].raw_table))
+        return masters.clean_stores(self.raw_master("stores"))
 
     @cached_property
     def customers(self) -> DataFrame:
-        return masters.clean_customers(self.raw(MASTERS["customers"].raw_table))
+        return masters.clean_customers(self.raw_master("customers"))
 
     # silver events ---------------------------------------------------------
     def silver(self, table: str) -> DataFrame:

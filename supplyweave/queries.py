@@ -17,8 +17,10 @@ from supplyweave.operators import references as _refs
 from supplyweave.operators import replay as _replay
 from supplyweave.operators import graph as _gr
 from supplyweave.operators import graph_queries as _gq
+from supplyweave.operators import planning as _planning
 from supplyweave.plans import graph as _graph_plans
 from supplyweave.plans import jobs as _jobs
+from supplyweave.plans import recovery as _recovery
 from supplyweave.plans.graph import graph_of
 from supplyweave.plans.lake import Lake
 from supplyweave.sources.topics import TOPICS
@@ -78,6 +80,21 @@ def event_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return _silver_streams.verdicts(spark, run)
 
 
+def recover_rejected_events(spark: SparkSession, root: str) -> DataFrame:
+    """Store silver in a new run folder, then add events that only a bad first copy kept out; those events."""
+    run = _jobs.run_folder(spark, "recovery")
+    lake = Lake(spark, root)
+    for topic in TOPICS:
+        _silver_streams.write_silver_tables(lake.bronze(topic.name), topic.event_type, run)
+        _recovery.recover_events(lake.bronze(topic.name), topic.event_type, run)
+    return _recovery.recoveries(spark, run)
+
+
+def master_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Store the master records that cleaning rejects in a new run folder; each with the columns at fault."""
+    return _recovery.quarantine_masters(Lake(spark, root), _jobs.run_folder(spark, "master-quarantine"))
+
+
 # Gold views -------------------------------------------------------------------------
 def latest_inventory_state(spark: SparkSession, root: str) -> DataFrame:
     """Latest stock after-state per product and location, ties kept."""
@@ -157,6 +174,35 @@ def entity_health(spark: SparkSession, root: str) -> DataFrame:
     return Lake(spark, root).entity_health
 
 
+# Planning ------------------------------------------------------------------------------------
+def supplier_disruption_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What a failing supplier would hit: products, places, orders, customers, revenue and late shipments."""
+    lake = Lake(spark, root)
+    return _planning.supplier_disruption_impact(
+        lake.suppliers, lake.products, lake.inventory_movements, lake.order_items, lake.shipments
+    )
+
+
+def stock_transfer_plan(spark: SparkSession, root: str) -> DataFrame:
+    """How many units of a product each store in need gets from its warehouse."""
+    lake = Lake(spark, root)
+    return _planning.stock_transfer_plan(lake.inventory_movements, lake.stores)
+
+
+def stockout_projection(spark: SparkSession, root: str) -> DataFrame:
+    """When each product runs out at each location, and when to order it."""
+    lake = Lake(spark, root)
+    return _planning.stockout_projection(lake.inventory_movements, lake.products, lake.suppliers)
+
+
+def monthly_supply_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, returns, late shipments and supplier reliability per month."""
+    lake = Lake(spark, root)
+    return _planning.monthly_supply_report(
+        lake.orders, lake.order_items, lake.inventory_movements, lake.shipments, lake.supplier_performance
+    )
+
+
 # Supply graph ------------------------------------------------------------------------------
 
 def supplier_nodes(spark: SparkSession, root: str) -> DataFrame:
@@ -501,6 +547,11 @@ def build_supply_graph(spark: SparkSession, root: str) -> DataFrame:
     return _graph_plans.build_and_merge(lake, run)
 
 
+def build_order_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Write orders with their customers and products as a graph layer in a new run folder; its edges."""
+    return _graph_plans.merge_order_layer(Lake(spark, root), None, _jobs.run_folder(spark, "order-graph"))
+
+
 def event_dedup_bounded(spark: SparkSession, root: str) -> DataFrame:
     """Stream-deduplicated events with state bounded by the 10-minute lateness."""
     run = _jobs.run_folder(spark, "dedup")
