@@ -134,6 +134,27 @@ def stockout_projection(
     )
 
 
+def demand_forecast(
+    items: DataFrame, as_of: dt.datetime = PROJECTED_FROM, days: int = 28, half_life_days: int = 90, by: tuple[str, ...] = ("product_id",)
+) -> DataFrame:
+    """Units that each product (or each group of ``by``) is expected to sell in the ``days`` after ``as_of``.
+
+    Demand per day is a weighted mean over the time since the first sale, days
+    without sales included; a day's weight halves every ``half_life_days``.  A
+    history shorter than ``days`` counts as that long, so that one first sale is
+    not taken for a daily one.  One aggregate computes it all.  Groups without an
+    earlier sale are absent.
+    """
+    age = F.floor((F.lit(as_of).cast("timestamp").cast("double") - F.col("event_timestamp").cast("double")) / 86400)
+    keep = 0.5 ** (1 / half_life_days)
+    past = items.filter(F.col("event_timestamp") < F.lit(as_of)).withColumn("age", age)
+    sums = past.groupBy(*by).agg(
+        F.sum(F.col("quantity") * F.pow(F.lit(keep), F.col("age"))).alias("units"), (F.max("age") + 1).alias("history_days")
+    )
+    weight = (1 - F.pow(F.lit(keep), F.greatest("history_days", F.lit(days)))) / (1 - keep)
+    return sums.select(*by, "history_days", (F.col("units") / weight * days).alias("expected_units"))
+
+
 def monthly_supply_report(
     orders: DataFrame, items: DataFrame, movements: DataFrame, shipments: DataFrame, performance: DataFrame
 ) -> DataFrame:

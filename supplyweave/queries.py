@@ -15,9 +15,11 @@ from supplyweave.operators import contracts as _contracts
 from supplyweave.operators import events as ev
 from supplyweave.operators import references as _refs
 from supplyweave.operators import replay as _replay
+from supplyweave.operators import fraud as _fraud
 from supplyweave.operators import graph as _gr
 from supplyweave.operators import graph_queries as _gq
 from supplyweave.operators import planning as _planning
+from supplyweave.operators import returns as _returns
 from supplyweave.plans import graph as _graph_plans
 from supplyweave.plans import jobs as _jobs
 from supplyweave.plans import recovery as _recovery
@@ -195,6 +197,24 @@ def stockout_projection(spark: SparkSession, root: str) -> DataFrame:
     return _planning.stockout_projection(lake.inventory_movements, lake.products, lake.suppliers)
 
 
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units each product is expected to sell in the next four weeks."""
+    return _planning.demand_forecast(Lake(spark, root).order_items)
+
+
+def order_fraud_detection(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each order is fraud, by the outcomes of closed reviews."""
+    lake = Lake(spark, root)
+    signals = _fraud.order_signals(lake.orders, lake.order_items, lake.customers)
+    return _fraud.score_orders(signals, _fraud.review_outcomes(lake.raw("order_reviews")))
+
+
+def return_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Goods brought back to stores, with the reasons to doubt each return."""
+    lake = Lake(spark, root)
+    return _returns.check_returns(lake.raw("return_movements"), lake.order_items)
+
+
 def monthly_supply_report(spark: SparkSession, root: str) -> DataFrame:
     """Sales, returns, late shipments and supplier reliability per month."""
     lake = Lake(spark, root)
