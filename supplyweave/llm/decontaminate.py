@@ -1,15 +1,15 @@
 """Find training documents that hold passages of benchmark items, also edited ones.
 
-Rare word n-grams of the items are the seeds: where a document has one, the words
+All word n-grams of the items are seeds: where a document has one, the words
 around it are aligned with the item (Smith-Waterman), which tolerates words that
-were replaced, added or left out.  The items are the small side: they are taken in
+were replaced, added or left out.  No n-gram is left out, as an edited or partial
+copy may have kept only a few, and those can be common ones.  The items are the small side: they are taken in
 blocks of bounded size, each of which is held against all documents.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +20,6 @@ from supplyweave.llm.common import map_batches, row_key, stash
 
 WORD = re.compile(r"\w+")
 SEED_WORDS = 3
-#: Seeds per item: its n-grams that occur in the fewest documents.
-SEEDS = 24
 #: Share of an item's words that must align, less half a word for every edit.
 MIN_SHARE = 0.5
 MISMATCH = GAP = 0.5
@@ -46,11 +44,8 @@ class Items:
         self.code = np.concatenate([np.zeros(0, np.int64), *codes])
         self.item = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
         self.at = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(c)) for c in codes)])
-        self._sort(np.ones(len(self.code), dtype=bool))
-
-    def _sort(self, keep: np.ndarray) -> None:
-        order = np.argsort(self.code[keep], kind="stable")
-        self.code, self.item, self.at = (x[keep][order] for x in (self.code, self.item, self.at))
+        order = np.argsort(self.code, kind="stable")
+        self.code, self.item, self.at = self.code[order], self.item[order], self.at[order]
 
     def codes(self, words: np.ndarray) -> np.ndarray:
         """One number per n-gram; 0 where a word is not of any item."""
@@ -61,15 +56,6 @@ class Items:
             code = code * (len(self.number) + 1) + p
         return np.where(np.logical_and.reduce([p > 0 for p in parts]), code, 0)
 
-    def keep_rare(self, documents: dict[int, int]) -> None:
-        """Keep the seeds of each item that the fewest documents have."""
-        seen = np.array([documents.get(int(c), 0) for c in self.code], dtype=np.int64)
-        order = np.lexsort((self.at, seen, self.item))
-        place = np.arange(len(order)) - np.searchsorted(self.item[order], self.item[order])
-        keep = np.zeros(len(order), dtype=bool)
-        keep[order[place < SEEDS]] = True
-        self._sort(keep)
-
     def read(self, text: str | None) -> np.ndarray:
         get = self.number.get
         return np.array([get(w, 0) for w in WORD.findall((text or "").lower())], dtype=np.int64)
@@ -101,8 +87,29 @@ def align(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return best
 
 
-def _scores(items: Items, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(text, item, share of the item that aligns)`` for every text and item that share a seed."""
+def _rows(lists: list[np.ndarray], which: np.ndarray, start: np.ndarray, size: np.ndarray, pad: int) -> np.ndarray:
+    """``size`` entries of the lists ``which`` from ``start`` on, as rows; ``pad`` stands where there are none."""
+    used, which = np.unique(which, return_inverse=True)
+    parts = [lists[i] for i in used]
+    ends = np.cumsum([len(p) for p in parts])
+    at = start[:, None] + np.arange(size.max())
+    long = np.diff(ends, prepend=0)[which]
+    there = (at >= 0) & (at < np.minimum(long, start + size)[:, None])
+    first = np.r_[0, ends[:-1]][which]
+    return np.where(there, np.concatenate(parts)[np.where(there, at + first[:, None], 0)], pad)
+
+
+def _shared_words(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """How many words of each item occur in its window: no alignment can score more."""
+    row = np.arange(len(items))[:, None] * (max(items.max(), windows.max()) + 2)
+    there = np.sort(windows + row, axis=1).ravel()
+    wanted = items + row
+    found = there[np.minimum(np.searchsorted(there, wanted), len(there) - 1)] == wanted
+    return (found & (items > 0)).sum(axis=1)
+
+
+def _scores(items: Items, texts: list[str | None], min_share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(text, item, share of the item that aligns)`` for every text and item that share a seed; 0 if ``min_share`` is out of reach."""
     documents = [items.read(t) for t in texts]
     pairs = [np.zeros((0, 3), dtype=np.int64)]
     for d, words in enumerate(documents):
@@ -122,15 +129,11 @@ def _scores(items: Items, texts: list[str | None]) -> tuple[np.ndarray, np.ndarr
     while at < len(found):
         step = max(1, CELLS // int(length[found[at, 1]] + 2 * SLACK + GRID))
         part = found[at : at + step]
-        widest = int(length[part[:, 1]].max())
-        item = np.full((len(part), widest), -1, dtype=np.int64)
-        window = np.zeros((len(part), widest + 2 * SLACK + GRID), dtype=np.int64)
-        for i, (d, n, start) in enumerate(part):
-            item[i, : length[n]] = items.words[n]
-            low = max(start - SLACK, 0)
-            words = documents[d][low : start + length[n] + SLACK + GRID]
-            window[i, : len(words)] = words
-        score[at : at + step] = align(item, window) / length[part[:, 1]]
+        size = length[part[:, 1]]
+        item = _rows(items.words, part[:, 1], np.zeros(len(part), np.int64), size, -1)
+        window = _rows(documents, part[:, 0], part[:, 2] - SLACK, size + 2 * SLACK + GRID, 0)
+        able = _shared_words(item, window) >= min_share * size
+        score[at : at + step][able] = align(item[able], window[able]) / size[able]
         at += step
     return found[:, 0], found[:, 1], score
 
@@ -150,29 +153,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     found = None
     for b in range(blocks):
         items = Items([tuple(r) for r in benchmark.where(block == b).select(F.col("item_id").cast("long"), "text").distinct().collect()])
-        items.keep_rare(_document_counts(source, items))
         leaks = _leaks(source, items, min_share)
         found = leaks if found is None else found.unionByName(leaks)
     return stash(found, "leaks")
 
 
-def _document_counts(docs: DataFrame, items: Items) -> dict[int, int]:
-    """In how many documents each n-gram of the items occurs; at most one row per n-gram comes back."""
-
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        counts: Counter[int] = Counter()
-        for text in batch.column(0).to_pylist():
-            codes = items.codes(items.read(text))
-            counts.update(set(codes[items.hits(codes)].tolist()))
-        columns = [pa.array(list(counts), pa.int64()), pa.array(list(counts.values()), pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["code", "n"])
-
-    return {r.code: r.n for r in map_batches(docs.select("text"), run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).collect()}
-
-
 def _leaks(docs: DataFrame, items: Items, min_share: float) -> DataFrame:
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        text, item, share = _scores(items, batch.column(2).to_pylist())
+        text, item, share = _scores(items, batch.column(2).to_pylist(), min_share)
         order = np.lexsort((-share, item, text))
         text, item, share = text[order], item[order], share[order]
         best = np.r_[True, (text[1:] != text[:-1]) | (item[1:] != item[:-1])][: len(text)] & (share >= min_share)
