@@ -22,6 +22,8 @@ WORD = re.compile(r"\w+")
 SEED_WORDS = 3
 #: Share of an item's words that must align, less half a word for every edit.
 MIN_SHARE = 0.5
+#: As many aligned words are a leak however long the item is: an excerpt of this length is hardly ever chance.
+MIN_WORDS = 13
 MISMATCH = GAP = 0.5
 #: Items held against the documents at a time.
 BLOCK_ITEMS = 20_000
@@ -108,8 +110,12 @@ def _shared_words(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return (found & (items > 0)).sum(axis=1)
 
 
-def _scores(items: Items, texts: list[str | None], min_share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(text, item, share of the item that aligns)`` for every text and item that share a seed; 0 if ``min_share`` is out of reach."""
+def _scores(items: Items, texts: list[str | None], min_share: float, min_words: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(text, item, share of the item that aligns)`` for every alignment that is long enough."""
+
+    def enough(words: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return (words / size >= min_share) | (words >= min_words)
+
     documents = [items.read(t) for t in texts]
     pairs = [np.zeros((0, 3), dtype=np.int64)]
     for d, words in enumerate(documents):
@@ -132,18 +138,21 @@ def _scores(items: Items, texts: list[str | None], min_share: float) -> tuple[np
         size = length[part[:, 1]]
         item = _rows(items.words, part[:, 1], np.zeros(len(part), np.int64), size, -1)
         window = _rows(documents, part[:, 0], part[:, 2] - SLACK, size + 2 * SLACK + GRID, 0)
-        able = _shared_words(item, window) >= min_share * size
-        score[at : at + step][able] = align(item[able], window[able]) / size[able]
+        able = enough(_shared_words(item, window), size)
+        score[at : at + step][able] = align(item[able], window[able])
         at += step
-    return found[:, 0], found[:, 1], score
+    size = length[found[:, 1]]
+    kept = enough(score, size)
+    return found[kept, 0], found[kept, 1], score[kept] / size[kept]
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE, min_words: float = MIN_WORDS) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds, with the share of the item that aligns.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; other columns are ignored.  Returns ``doc_id``, ``item_id``,
-    ``share`` and ``row``, a key of the document's row.  Case and punctuation do
+    ``share`` and ``row``, a key of the document's row.  A document holds an item
+    if ``min_share`` of the item aligns, or ``min_words`` words of it.  Case and punctuation do
     not matter.  Items of fewer than three words cannot be told from chance and
     match nothing; neither do null and empty texts.
     """
@@ -153,17 +162,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     found = None
     for b in range(blocks):
         items = Items([tuple(r) for r in benchmark.where(block == b).select(F.col("item_id").cast("long"), "text").distinct().collect()])
-        leaks = _leaks(source, items, min_share)
+        leaks = _leaks(source, items, min_share, min_words)
         found = leaks if found is None else found.unionByName(leaks)
     return stash(found, "leaks")
 
 
-def _leaks(docs: DataFrame, items: Items, min_share: float) -> DataFrame:
+def _leaks(docs: DataFrame, items: Items, min_share: float, min_words: float) -> DataFrame:
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        text, item, share = _scores(items, batch.column(2).to_pylist(), min_share)
+        text, item, share = _scores(items, batch.column(2).to_pylist(), min_share, min_words)
         order = np.lexsort((-share, item, text))
         text, item, share = text[order], item[order], share[order]
-        best = np.r_[True, (text[1:] != text[:-1]) | (item[1:] != item[:-1])][: len(text)] & (share >= min_share)
+        best = np.r_[True, (text[1:] != text[:-1]) | (item[1:] != item[:-1])][: len(text)]
         rows = pa.array(text[best])
         columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(items.ids[item[best]]), pa.array(share[best])]
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "item_id", "share"])
@@ -171,8 +180,8 @@ def _leaks(docs: DataFrame, items: Items, min_share: float) -> DataFrame:
     return map_batches(docs, run, "doc_id long, row struct<a:bigint,b:bigint>, item_id long, share double")
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE, min_words: float = MIN_WORDS) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
-    leaks = find_leaks(docs, benchmark, min_share).select(F.col("row").alias("_row")).distinct()
+    leaks = find_leaks(docs, benchmark, min_share, min_words).select(F.col("row").alias("_row")).distinct()
     keyed = docs.select(F.struct(*docs.columns).alias("doc"), row_key("doc_id", "text").alias("_row"))
     return keyed.join(leaks, "_row", "left_anti").select("doc.*")
