@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyweave.llm.common import map_batches, stash
+from supplyweave.llm.common import map_batches, row_key, stash
 from supplyweave.llm.components import connected_components
 
 MAX_BITS = 4
@@ -62,14 +62,15 @@ def fingerprint(text: str | None, shingle_words: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``(doc_id, fingerprint)`` per row of ``docs``, the fingerprint's bits as a signed long."""
+    """``(doc_id, row, fingerprint)`` per row of ``docs``: ``row`` is a key of the row, the fingerprint's bits are a signed long."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         values = [fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()]
         signed = np.array(values, dtype=np.uint64).view(np.int64)
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(signed)], ["doc_id", "fingerprint"])
+        return pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(signed)], ["doc_id", "row", "fingerprint"])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, fingerprint long")
+    source = docs.select(F.col("doc_id").cast("long"), "text", row_key("doc_id", "text").alias("row"))
+    return map_batches(source, run, "doc_id long, row struct<a:bigint,b:bigint>, fingerprint long")
 
 
 @cache
@@ -239,6 +240,18 @@ def _link_batch(group: np.ndarray, prints: np.ndarray, own: np.ndarray, max_bits
     return pa.RecordBatch.from_arrays([pa.array(u), pa.array(v)], ["u", "v"])
 
 
+def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``(fingerprint, root, component_id)`` per distinct fingerprint; ``root`` names its group, also where no row has an id."""
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct = stash(distinct, "distinct-fingerprints")
+    roots = connected_components(fingerprint_links(distinct, max_bits))
+    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
+    )
+    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return rooted.join(least, "root").select("fingerprint", "root", "component_id")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
@@ -249,24 +262,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX
     without a ``doc_id`` take part but never name a group; a group of only such
     rows has a null ``component_id``.
     """
-    prints = stash(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    distinct = stash(distinct, "distinct-fingerprints")
-    roots = connected_components(fingerprint_links(distinct, max_bits))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")
-    )
-    least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(least, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    prints = stash(fingerprints(docs, shingle_words).select("doc_id", "fingerprint"), "fingerprints")
+    return prints.join(_groups(prints, max_bits), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
     """The rows of ``docs`` that stay when one document of every group of near copies is kept.
 
-    The document with the smallest ``doc_id`` stays, with all its columns; of
-    several rows with that id, one stays.  A group without any id keeps one row.
+    The document with the smallest ``doc_id`` stays, with all its columns.  Of
+    several texts of a group with that id, or in a group without any id, the one
+    with the smallest hash stays.  Different groups never share a row, whatever
+    their ids.
     """
-    keep = near_duplicates(docs, shingle_words, max_bits).select(F.col("component_id").alias("_id")).distinct()
-    rows = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").cast("long").alias("_id"))
-    return rows.join(keep, rows["_id"].eqNullSafe(keep["_id"]), "left_semi").dropDuplicates(["_id"]).select("doc.*")
+    prints = stash(fingerprints(docs, shingle_words), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("lone"), "doc_id", "row")).alias("first")
+    keep = prints.join(_groups(prints, max_bits), "fingerprint").groupBy("root").agg(first).select(F.col("first.row").alias("_row"))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), row_key("doc_id", "text").alias("_row"))
+    return rows.join(keep, "_row", "left_semi").dropDuplicates(["_row"]).select("doc.*")
