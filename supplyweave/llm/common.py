@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyweave.session import lineage_dir
@@ -57,3 +57,21 @@ def row_key(*columns: str) -> Column:
         F.xxhash64(F.lit(1), *columns).alias("a"),
         F.xxhash64(F.lit(2), *columns).alias("b"),
     )
+
+
+def numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
+    """Add ``index`` (from 0 without gaps, in ``order``) and ``total`` (rows) within each value of ``group``.
+
+    The rows are sorted into ranges, so a group of any size is spread over many
+    tasks: a row's number is its place within its range plus the rows of the
+    group in earlier ranges.  ``group`` must not be null.  Rows equal in
+    ``order`` are numbered in any order.
+    """
+    placed = stash(rows.repartitionByRange(group, *order).withColumn("_range", F.spark_partition_id()), "ranges")
+    whole = Window.partitionBy(group)
+    upto = F.sum("_rows").over(whole.orderBy("_range"))
+    ranges = placed.groupBy(group, "_range").agg(F.count("*").alias("_rows"))
+    ranges = ranges.select(group, "_range", (upto - F.col("_rows")).alias("_before"), F.sum("_rows").over(whole).alias("total"))
+    place = F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order))
+    joined = placed.withColumn("_place", place).join(ranges, [group, "_range"])
+    return joined.select(*rows.columns, (F.col("_before") + F.col("_place") - 1).alias("index"), "total")

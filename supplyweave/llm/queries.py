@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyweave.llm import bpe, chat, decontaminate, lines, neighbours, pii, quality, shards, simhash, toxicity
+from supplyweave.llm import bpe, chat, decontaminate, lines, merkle, neighbours, pii, quality, shards, simhash, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -87,3 +87,16 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, root: str) -> DataFrame:
     """All conversations with legal turns, rendered as training text."""
     return chat.format_conversations(_table(spark, root, "conversations"))
+
+
+def verified_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The Merkle manifest of all documents, and a check of it on a copy whose case was changed in a fifth of the texts."""
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    changed = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.translate("text", upper, lower)).otherwise(F.col("text"))
+    received = merkle.leaf_digest(*(changed if name == "text" else F.col(name) for name in merkle.FIELDS))
+    found = merkle.build_manifest(_table(spark, root, "documents"), keep={"received": received})
+    folded = found.withColumn("folded_root", merkle.folded(F.col("proof"), F.col("received")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
