@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyweave.llm import bpe, chat, decontaminate, lines, merkle, neighbours, pii, quality, shards, simhash, toxicity
+from supplyweave.llm import bpe, chat, codes, decontaminate, lines, merkle, neighbours, pii, quality, shards, simhash, toxicity
+from supplyweave.llm.common import stash
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -100,3 +101,18 @@ def verified_manifest(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"),
         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """All embeddings as codes of 16 bytes, with the error of each and of all vectors that share its label."""
+    found = codes.compress(_table(spark, root, "embeddings"))
+    coded = stash(found.codes, "vector-codes")
+    label = F.coalesce(F.concat(F.lit("="), "label"), F.lit("-")).alias("name")
+    sums = coded.groupBy(label).agg(F.sum("error").alias("label_error"))
+    return coded.withColumn("name", label).join(sums, "name").select(
+        "vec_id",
+        F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(codes.books_digest(found.books)).alias("codebooks_sha256"),
+    )
