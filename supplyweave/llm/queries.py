@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyweave.llm import bpe, chat, codes, decontaminate, lines, merkle, neighbours, pii, quality, shards, simhash, toxicity
+from supplyweave.llm import bpe, chat, codes, decontaminate, lines, merkle, neighbours, packing, pii, quality, shards, simhash, toxicity
 from supplyweave.llm.common import stash
 
 
@@ -116,3 +116,14 @@ def vector_codes(spark: SparkSession, root: str) -> DataFrame:
         "label_error",
         F.lit(codes.books_digest(found.books)).alias("codebooks_sha256"),
     )
+
+
+def packed_sequences(spark: SparkSession, root: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens.
+
+    The vocabulary defaults to ``byte_bpe_50k.json`` in the folder that the
+    environment variable ``TOKENIZER_DIR`` names.
+    """
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.cut_documents(_table(spark, root, "documents"), path, end_id=2)
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
