@@ -35,7 +35,7 @@ from supplyweave.llm.common import map_batches, numbered, stash
 #: How a byte-level vocabulary splits a text before it merges bytes.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Fillings that the search for a better plan tries before it keeps the best one so far.
-EFFORT = 3_000
+EFFORT = 2_000
 
 #: One kind of sequence: (length, pieces of that length) from the longest on, and how many sequences are filled so.
 Filling = tuple[tuple[tuple[int, int], ...], int]
