@@ -87,13 +87,17 @@ def pick_one(
     the rows, a null id) is collapsed map-side instead of landing whole in one
     task.  Struct ordering puts nulls first, so a null ordering value loses to
     any non-null one when ``greatest`` is set.
+
+    A key that is also in ``keep`` is taken from the picked row.  Spark then
+    cannot move a filter on it below the aggregate, which pays off where the key is
+    costly to compute and would be computed once more for the filter.
     """
     keep = list(keep) if keep is not None else [c for c in df.columns if c not in keys]
     ordering = [o.alias(f"__o{i}") for i, o in enumerate(order)]
     packed = F.struct(*ordering, F.struct(*[F.col(c) for c in keep]).alias("__row"))
     agg = F.max(packed) if greatest else F.min(packed)
     return df.groupBy(*keys).agg(agg.alias("__pick")).select(
-        *keys, *[F.col(f"__pick.__row.{c}").alias(c) for c in keep]
+        *[k for k in keys if k not in keep], *[F.col(f"__pick.__row.{c}").alias(c) for c in keep]
     )
 
 

@@ -299,10 +299,11 @@ def first_arrival(df: DataFrame, keys: Sequence[str], extra_order: Sequence[str]
     """One row per key: the lowest (broker time, partition, offset[, extra]).
 
     Null keys form a group of their own.  The pick is a partial aggregate,
-    so a hot key never lands whole in one task.
+    so a hot key never lands whole in one task.  Keys come from the picked row,
+    so that rules on them do not make Spark parse every event twice.
     """
     order = [F.col(c) for c in (*ARRIVAL, *extra_order)]
-    return pick_one(df, list(keys), order, greatest=False)
+    return pick_one(df, list(keys), order, keep=df.columns, greatest=False)
 
 
 def first_arrivals(parsed: DataFrame, spec: EventSpec) -> DataFrame:
@@ -341,8 +342,13 @@ def finish(rows: DataFrame, spec: EventSpec, processed_at: Column | None = None)
 
 
 def build_silver(bronze: DataFrame, spec: EventSpec, processed_at: Column | None = None) -> DataFrame:
-    """Batch silver table: parse, first arrival, drop rule breakers, hash."""
-    return finish(candidates(bronze, spec).filter(all_rules(spec)), spec, processed_at)
+    """Batch silver table: parse, first arrival, drop rule breakers, hash.
+
+    Records without a payload break a rule of every table, so they are left out
+    before parsing and the scan can skip them.
+    """
+    readable = bronze.filter(F.col("raw_payload").isNotNull())
+    return finish(candidates(readable, spec).filter(all_rules(spec)), spec, processed_at)
 
 
 def split_rejects(rows: DataFrame, spec: EventSpec) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,18 +56,20 @@ def order_signals(orders: DataFrame, items: DataFrame, customers: DataFrame) ->
 def score_orders(signals: DataFrame, labels: DataFrame) -> DataFrame:
     """Every order with its ``fraud_probability`` by a logistic regression on the labelled ones.
 
-    The probability is null if the labelled orders lack either outcome.
+    The probability is null if the labelled orders lack either outcome.  It is
+    computed from the model's weights by column expressions, so scoring needs no
+    Python and no fitted model in the tasks.
     """
     names = signals.schema["signals"].dataType.fieldNames()
-    to_vector = VectorAssembler(inputCols=names, outputCol="features")
-    rows = to_vector.transform(signals.select("event_id", "order_id", "customer_id", "order_total", "signals.*")).drop(*names)
-    training = rows.join(labels, "event_id").select("features", "label").persist()
+    labelled = signals.join(labels, "event_id").select("signals.*", "label")
+    training = VectorAssembler(inputCols=names, outputCol="features").transform(labelled).select("features", "label").persist()
     outcomes = training.agg(F.count_distinct("label")).first()[0]
     if outcomes < 2:
         training.unpersist()
-        return rows.drop("features").withColumn("fraud_probability", F.lit(None).cast("double"))
+        return signals.drop("signals").withColumn("fraud_probability", F.lit(None).cast("double"))
     model = LogisticRegression(regParam=0.001).fit(training)
     training.unpersist()
-    return model.transform(rows).select(
-        "event_id", "order_id", "customer_id", "order_total", vector_to_array("probability")[1].alias("fraud_probability")
-    )
+    odds = F.lit(float(model.intercept))
+    for name, weight in zip(names, model.coefficients.toArray().tolist()):
+        odds = odds + weight * F.col(f"signals.{name}")
+    return signals.select("event_id", "order_id", "customer_id", "order_total", (1 / (1 + F.exp(-odds))).alias("fraud_probability"))

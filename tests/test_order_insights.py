@@ -9,6 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from supplyweave.operators import fraud, planning, returns
+from supplyweave.plans.jobs import write_snapshot
 from supplyweave.plans.lake import Lake
 
 DAY = dt.datetime(2026, 3, 1, 12)
@@ -27,7 +28,8 @@ def test_forecast_follows_recent_demand(spark):
     assert 28 < found["once"] < 56
 
 
-def test_fraud_scores_rank_unseen_reviews(spark, data_dir):
+def test_fraud_scores_rank_unseen_reviews(spark, data_dir, scratch):
+    write_snapshot(spark.range(3), f"{scratch}/any")  # a write that counts its rows leaves its mark on the session
     lake = Lake(spark, str(data_dir / "sf0.01"))
     signals = fraud.order_signals(lake.orders, lake.order_items, lake.customers)
     labels = fraud.review_outcomes(lake.raw("order_reviews"))
