@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from supplyweave.operators import graph as gr
 from supplyweave.operators import graph_queries as gq
 from supplyweave.operators.order_graph import ORDER_TABLE_KEYS, order_edges, order_nodes
+from supplyweave.plans.jobs import audit, read_log
 from supplyweave.plans.lake import Lake
 from supplyweave.sources.tables import read_if_stored
 
@@ -167,14 +168,13 @@ def build_and_merge(lake: Lake, folder: str, stored: str | None = None, fail_on_
 
     Returns rows per label and edge type after the merge.
     """
-    from supplyweave.operators import quality as dq
-    from supplyweave.plans.jobs import append_log
-
-    spark = lake.spark
-    built = build_graph(lake)
-    merged = merge_graph(spark, built, stored, f"{folder}/graph")
-    report = gq.readiness(merged).withColumn("run_id", F.lit(folder.rsplit("/", 1)[-1]))
-    append_log(report, f"{folder}/quality_log")
-    if fail_on_critical:
-        dq.enforce(report)
+    merged = merge_graph(lake.spark, build_graph(lake), stored, f"{folder}/graph")
+    check_readiness(merged, folder, fail_on_critical)
     return counts_report(merged)
+
+
+def check_readiness(graph: gr.SupplyGraph, folder: str, fail_on_critical: bool = True) -> DataFrame:
+    """Judge a stored graph once, append the report to ``folder/quality_log`` and fail on a critical check."""
+    report = gq.readiness(graph)
+    audit(report.withColumn("run_id", F.lit(folder.rsplit("/", 1)[-1])), f"{folder}/quality_log", fail_on_critical)
+    return read_log(graph.suppliers.sparkSession, f"{folder}/quality_log").select(*report.columns)

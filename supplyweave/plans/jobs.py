@@ -18,10 +18,11 @@ from supplyweave.operators import quality as dq
 from supplyweave.operators.events import SPECS
 from supplyweave.plans.lake import Lake
 from supplyweave.sources.masters import MASTERS, land_master
-from supplyweave.sources.tables import read_if_stored
+from supplyweave.sources.tables import read_if_stored, read_table
 from supplyweave.sources.topics import TOPICS
 from supplyweave.session import lineage_dir
-from supplyweave.streaming.silver import read_silver
+from supplyweave.streaming.bronze import land_event_streams
+from supplyweave.streaming.silver import build_silver_events, read_silver
 
 MASTER_LINEAGE = ["_source_file_path", "_source_file_name", "_ingestion_timestamp"]
 CLEANERS = {
@@ -105,34 +106,40 @@ def build_silver_masters(
     return counts_frame(spark, rows, "table_name string, row_count bigint")
 
 
-def audit(report: DataFrame, log_path: str | None, fail_on_critical: bool) -> None:
+def audit(report: DataFrame, log_path: str | None, fail_on_critical: bool) -> DataFrame:
     """Compute the report once, save it, then judge it; it has one row per rule."""
     saved = report.sparkSession.createDataFrame(report.collect(), report.schema)
     if log_path:
         append_log(saved, log_path)
     if fail_on_critical:
         dq.enforce(saved)
+    return saved
 
 
 # Gold ------------------------------------------------------------------------------------
 class SilverLake(Lake):
-    """A lake whose clean masters and silver events are read from the written tables under ``silver_root``."""
+    """A lake whose silver events are read from the written tables under ``silver_root``.
 
-    def __init__(self, spark: SparkSession, raw_root: str, silver_root: str, as_of: Column | None = None):
-        super().__init__(spark, raw_root, as_of)
-        for table in [*CLEANERS, *SPECS]:
+    Clean masters are read from ``masters_root``; without one they are cleaned
+    from the raw exports.
+    """
+
+    def __init__(self, spark: SparkSession, raw_root: str, silver_root: str, masters_root: str | None = None):
+        super().__init__(spark, raw_root)
+        for table in SPECS:
             self.__dict__[table] = read_silver(spark, silver_root, table)
+        for table in CLEANERS if masters_root else ():
+            self.__dict__[table] = read_table(spark, masters_root, table)
 
 
-def publish_layers(spark: SparkSession, raw_root: str, folder: str) -> tuple[SilverLake, DataFrame]:
-    """Write silver once, then the gold views from it, under ``folder``.
+def publish_layers(raw: Lake, folder: str) -> tuple[SilverLake, DataFrame]:
+    """Write the silver tables of a lake once, then the gold views from them, under ``folder``.
 
     Returns a lake that reads the written tables, and the rows per gold view.
     """
-    raw = Lake(spark, raw_root)
     for table in [*CLEANERS, *SPECS]:
         write_snapshot(raw.silver(table), f"{folder}/silver/{table}")
-    lake = SilverLake(spark, raw_root, f"{folder}/silver")
+    lake = SilverLake(raw.spark, raw.root, f"{folder}/silver", f"{folder}/silver")
     return lake, refresh_gold_views(lake, f"{folder}/gold")
 
 
@@ -196,7 +203,7 @@ def gold_views(lake: Lake) -> dict[str, DataFrame]:
 
 def audit_chain(spark: SparkSession, run: str, lake: Lake, fail_on_critical: bool = True) -> DataFrame:
     """Bronze, silver-event and gold audits in turn, each saved to ``run/quality_log`` before it is judged."""
-    run_id = run.rsplit("/", 1)[-1]
+    run_id = uuid.uuid4().hex
     log = f"{run}/quality_log"
     gold = {view: spark.read.parquet(f"{run}/gold/{view}") for view in GOLD_VIEW_TABLES}
     for make in (
@@ -208,6 +215,24 @@ def audit_chain(spark: SparkSession, run: str, lake: Lake, fail_on_critical: boo
     return read_log(spark, log).filter(F.col("run_id") == run_id)
 
 
+def scheduled_refresh(
+    spark: SparkSession, raw_root: str, run: str, masters_root: str | None = None, fail_on_critical: bool = True
+) -> DataFrame:
+    """Bring bronze and silver events up to date, refresh the gold views, then audit all three layers.
+
+    ``run`` holds the layers, the checkpoints and the quality log.  Given again
+    for the next run, it makes the streams go on where they stopped.  Clean
+    masters are read from ``masters_root``, where the master job keeps them.
+    Raises :class:`~supplyweave.operators.quality.QualityError` on a critical
+    finding unless ``fail_on_critical`` is off; the report is saved before.
+    """
+    land_event_streams(spark, raw_root, f"{run}/bronze", f"{run}/checkpoints/bronze")
+    build_silver_events(spark, f"{run}/bronze", f"{run}/silver", f"{run}/checkpoints/silver")
+    lake = SilverLake(spark, raw_root, f"{run}/silver", masters_root)
+    refresh_gold_views(lake, f"{run}/gold")
+    return audit_chain(spark, run, lake, fail_on_critical)
+
+
 RAW_TABLES = [
     "supplier_master", "product_master", "warehouse_master", "store_master", "customer_master",
     "order_events", "inventory_events", "shipment_events", "performance_events",

@@ -12,6 +12,7 @@ from supplyweave.operators.masters import TYPED, rejected_rows
 from supplyweave.operators.recovery import recoverable
 from supplyweave.plans.lake import Lake
 from supplyweave.sources.tables import read_if_stored
+from supplyweave.streaming.silver import read_silver, stored_rows
 
 #: Recovered rows have a partition of their own in the silver tables; each run replaces it.
 RECOVERY_BATCH = -1
@@ -22,13 +23,14 @@ def recover_events(bronze: DataFrame, event_type: str, silver_root: str) -> None
 
     The marks go to ``<silver_root>/recovered/<table>``; :func:`read_quarantine`
     shows them.  Events that silver already holds are left alone.  A second run
-    over the same records writes the same rows again, in place of the first.
+    over the same records writes the same rows again, in place of the first.  Run
+    it after every update of silver: a batch may bring an even earlier copy.
     """
     spark = bronze.sparkSession
     parsed = ev.parse_envelope(bronze, ev.SPEC_BY_EVENT_TYPE[event_type].payload)
     for table in ev.TABLES_BY_EVENT_TYPE[event_type]:
         spec = ev.SPECS[table]
-        stored = spark.read.parquet(f"{silver_root}/{table}").filter(F.col("batch_id") != RECOVERY_BATCH)
+        stored = stored_rows(spark, silver_root, table, spec.keys).filter(F.col("batch_id") != RECOVERY_BATCH)
         found = recoverable(parsed, spec).join(stored, spec.keys, "left_anti").persist()
         rows = ev.finish(found.select("recovered.*"), spec)
         rows.write.mode("overwrite").parquet(f"{silver_root}/{table}/batch_id={RECOVERY_BATCH}")
@@ -50,7 +52,7 @@ def recoveries(spark: SparkSession, silver_root: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, silver_root: str, table: str) -> DataFrame:
     """The rejected rows of a silver table; ``recovered`` tells whether a later copy has replaced them."""
-    rejected = spark.read.parquet(f"{silver_root}/quarantine/{table}").drop("batch_id")
+    rejected = read_silver(spark, silver_root, f"quarantine/{table}")
     marks = read_if_stored(spark, f"{silver_root}/recovered/{table}")
     if marks is None:
         return rejected.withColumn("recovered", F.lit(False))

@@ -381,8 +381,14 @@ def worst_health(spark: SparkSession, root: str) -> DataFrame:
 
 
 def graph_readiness(spark: SparkSession, root: str) -> DataFrame:
-    """Readiness report of the built graph."""
-    return _gq.readiness(graph_of(spark, root))
+    """Write the graph in a new run folder and judge whether it is ready for use; the report.
+
+    Raises :class:`~supplyweave.operators.quality.QualityError` if it is not.
+    """
+    run = _jobs.run_folder(spark, "readiness")
+    lake, _ = _jobs.publish_layers(Lake(spark, root), run)
+    _graph_plans.write_graph(_graph_plans.build_graph(lake), f"{run}/graph")
+    return _graph_plans.check_readiness(_graph_plans.read_graph(spark, f"{run}/graph"), run)
 
 
 # Contracts, references and quarantine ------------------------------------------------------
@@ -478,7 +484,7 @@ def event_quality_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_quality_audit(spark: SparkSession, root: str) -> DataFrame:
     """Publish the ten gold views in a new run folder and audit them with 90 rules."""
-    lake, _ = _jobs.publish_layers(spark, root, _jobs.run_folder(spark, "gold"))
+    lake, _ = _jobs.publish_layers(Lake(spark, root), _jobs.run_folder(spark, "gold"))
     return _jobs.gold_audit(spark, _jobs.gold_views(lake))
 
 
@@ -515,7 +521,7 @@ def build_silver_events(spark: SparkSession, root: str) -> DataFrame:
     run = _jobs.run_folder(spark, "events")
     _bronze_streams.land_event_streams(spark, root, f"{run}/bronze", f"{run}/checkpoints/bronze")
     _silver_streams.build_silver_events(spark, f"{run}/bronze", f"{run}/silver", f"{run}/checkpoints/silver")
-    rows = [(t, spark.read.parquet(f"{run}/silver/{t}").count()) for t in ev.SPECS]
+    rows = [(t, _silver_streams.read_silver(spark, f"{run}/silver", t).count()) for t in ev.SPECS]
     return _jobs.counts_frame(spark, rows, "table_name string, row_count bigint")
 
 
@@ -531,19 +537,15 @@ def event_drop_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_gold_views(spark: SparkSession, root: str) -> DataFrame:
     """Write silver, then the ten gold views, as snapshots in a new run folder; rows per view."""
-    return _jobs.publish_layers(spark, root, _jobs.run_folder(spark, "gold"))[1]
+    return _jobs.publish_layers(Lake(spark, root), _jobs.run_folder(spark, "gold"))[1]
 
 
-def scheduled_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Streams to bronze and silver, gold refresh, then bronze, event and gold audits; their reports."""
-    run = _jobs.run_folder(spark, "scheduled")
-    _bronze_streams.land_event_streams(spark, root, f"{run}/bronze", f"{run}/checkpoints/bronze")
-    _silver_streams.build_silver_events(spark, f"{run}/bronze", f"{run}/silver", f"{run}/checkpoints/silver")
-    _jobs.land_master_files(spark, root, f"{run}/bronze")
-    _jobs.build_silver_masters(spark, f"{run}/bronze", f"{run}/silver", f"{run}/quality_log", fail_on_critical=False)
-    lake = _jobs.SilverLake(spark, root, f"{run}/silver")
-    _jobs.refresh_gold_views(lake, f"{run}/gold")
-    return _jobs.audit_chain(spark, run, lake, fail_on_critical=False)
+def scheduled_refresh(spark: SparkSession, root: str, fail_on_critical: bool = True) -> DataFrame:
+    """Streams to bronze and silver, gold refresh, then bronze, event and gold audits in a new run folder; their reports.
+
+    Raises :class:`~supplyweave.operators.quality.QualityError` on a critical finding, unless told not to.
+    """
+    return _jobs.scheduled_refresh(spark, root, _jobs.run_folder(spark, "scheduled"), fail_on_critical=fail_on_critical)
 
 
 def layer_inventory(spark: SparkSession, root: str, layer: str = "raw") -> DataFrame:
@@ -563,7 +565,7 @@ def build_supply_graph(spark: SparkSession, root: str) -> DataFrame:
     Raises :class:`~supplyweave.operators.quality.QualityError` if the graph is not ready for use.
     """
     run = _jobs.run_folder(spark, "graph")
-    lake, _ = _jobs.publish_layers(spark, root, run)
+    lake, _ = _jobs.publish_layers(Lake(spark, root), run)
     return _graph_plans.build_and_merge(lake, run)
 
 

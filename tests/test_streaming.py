@@ -89,6 +89,25 @@ def test_drop_counts_and_quarantine_do_not_depend_on_batches(spark, scratch):
         ]
 
 
+def test_first_arrivals_win_in_any_order_of_batches(spark, scratch):
+    """Copies of an event that come in later files, but arrived earlier, replace the stored ones and their counts."""
+    hours = [[order("a", "first"), order("b", total=-1.0), order("c", "first")], [order("b", "second"), order("a", "second")],
+             [order("c", total=-2.0), order("a", total=-3.0), order("b", "third")]]
+    landed = [_landed(spark, k, batch) for k, batch in enumerate(hours)]
+    for k in (2, 0, 1):
+        landed[k].write.parquet(f"{scratch}/bronze/batch={k}")
+        stream = sv.read_table(spark, scratch, "bronze", streaming=True).drop("batch")
+        sv.start_silver(stream, "order_created", f"{scratch}/silver", f"{scratch}/ck", None).awaitTermination()
+    assert spark.read.parquet(f"{scratch}/silver/superseded/orders").count() == 3
+    sv.write_silver_tables(reduce(DataFrame.union, landed), "order_created", f"{scratch}/once")
+    for table in ("orders", "order_items", "quarantine/orders", "quarantine/order_items"):
+        streamed, once = (sv.read_silver(spark, f"{scratch}/{run}", table) for run in ("silver", "once"))
+        columns = [c for c in once.columns if c not in ("bronze_ingestion_timestamp", "_silver_processed_at")]
+        assert rows_of(streamed, columns) == rows_of(once, columns), table
+    streamed, once = (sv.drop_counts(spark, f"{scratch}/{run}") for run in ("silver", "once"))
+    assert rows_of(streamed, once.columns) == rows_of(once)
+
+
 def test_streamed_silver_equals_batch(spark, scratch, data_dir):
     """Also when the bronze tables hold their rows in several files and in no order."""
     from supplyweave.plans.lake import Lake
