@@ -217,3 +217,18 @@ def entity_health(product: DataFrame, supplier: DataFrame, store: DataFrame, war
     for part in (supplier, store, warehouse):
         out = out.unionByName(part, allowMissingColumns=True)
     return out.select(*HEALTH_COLUMNS, "high_impact_inbound_delay_count")
+
+
+def health_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Entities whose risk band differs between two states of entity health, with score and reason of both."""
+    def state(health: DataFrame, name: str) -> DataFrame:
+        return health.select(
+            "entity_type", "entity_id", F.col("risk_band").alias(f"{name}_band"),
+            F.col("health_score").alias(f"{name}_score"), F.col("main_risk_reason").alias(f"{name}_reason"),
+        )
+
+    both = state(previous, "previous").join(state(current, "current"), ["entity_type", "entity_id"])
+    return both.filter(~F.col("previous_band").eqNullSafe(F.col("current_band"))).select(
+        "entity_type", "entity_id", "previous_band", "current_band", "previous_score", "current_score",
+        "previous_reason", "current_reason",
+    )

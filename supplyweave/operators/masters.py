@@ -81,17 +81,21 @@ def valid_rows(typed: DataFrame, master: str) -> DataFrame:
     return typed.filter(" AND ".join(f"({rule})" for rule in KEEP_IF[master].values()))
 
 
-def latest_by_key(df: DataFrame, key: str, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def latest_by_key(
+    df: DataFrame, key: str, columns: Sequence[str], keep: Sequence[str] = (), every_version: bool = False
+) -> DataFrame:
     """One row per ``key``: latest ``updated_at`` (null oldest), then the
     greatest output columns compared left to right as text (nulls first).
 
     Rows with a null key are expected to be filtered out by the caller.
     ``keep`` carries extra columns (lineage) that do not take part in the
-    tie-break.
+    tie-break.  With ``every_version`` there is one row per ``key`` and
+    ``updated_at``.
     """
+    keys = [key, "updated_at"] if every_version else [key]
     order = [F.col("updated_at"), *text_order(columns)]
-    payload = [c for c in columns if c != key] + [c for c in keep if c not in columns]
-    picked = pick_one(df, [key], order, keep=payload)
+    payload = [c for c in columns if c not in keys] + [c for c in keep if c not in columns]
+    picked = pick_one(df, keys, order, keep=payload)
     return picked.select(*columns, *[c for c in keep if c not in columns])
 
 
@@ -125,7 +129,7 @@ def typed_suppliers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def clean_suppliers(raw: DataFrame, keep: Sequence[str] = (), bands: MasterBands = BANDS) -> DataFrame:
+def clean_suppliers(raw: DataFrame, keep: Sequence[str] = (), bands: MasterBands = BANDS, every_version: bool = False) -> DataFrame:
     """Typed suppliers with a reliability band, one row per ``supplier_id``."""
     valid = valid_rows(typed_suppliers(raw, keep), "suppliers")
     banded = valid.withColumn(
@@ -141,7 +145,7 @@ def clean_suppliers(raw: DataFrame, keep: Sequence[str] = (), bands: MasterBands
         "reliability_score", "quality_score", "contract_start_date", "contract_end_date",
         "preferred_supplier_flag", "created_at", "updated_at", "supplier_risk_band",
     ]
-    return latest_by_key(banded, "supplier_id", columns, keep)
+    return latest_by_key(banded, "supplier_id", columns, keep, every_version)
 
 
 def typed_products(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -163,7 +167,7 @@ def typed_products(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def clean_products(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def clean_products(raw: DataFrame, keep: Sequence[str] = (), every_version: bool = False) -> DataFrame:
     """Typed products with margins, one row per ``product_id``.
 
     Unknown suppliers are kept; NaN prices pass the sign checks because
@@ -180,7 +184,7 @@ def clean_products(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "supplier_id", "weight_kg", "volume_m3", "active_flag", "created_at", "updated_at",
         "gross_margin", "gross_margin_pct",
     ]
-    return latest_by_key(derived, "product_id", columns, keep)
+    return latest_by_key(derived, "product_id", columns, keep, every_version)
 
 
 def typed_warehouses(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -198,7 +202,7 @@ def typed_warehouses(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def clean_warehouses(raw: DataFrame, keep: Sequence[str] = (), bands: MasterBands = BANDS) -> DataFrame:
+def clean_warehouses(raw: DataFrame, keep: Sequence[str] = (), bands: MasterBands = BANDS, every_version: bool = False) -> DataFrame:
     """Typed warehouses with a utilisation band, one row per ``warehouse_id``."""
     valid = valid_rows(typed_warehouses(raw, keep), "warehouses")
     banded = valid.withColumn(
@@ -213,7 +217,7 @@ def clean_warehouses(raw: DataFrame, keep: Sequence[str] = (), bands: MasterBand
         "warehouse_id", "warehouse_name", "country", "city", "region", "capacity_units",
         "current_utilization_pct", "created_at", "updated_at", "utilization_band",
     ]
-    return latest_by_key(banded, "warehouse_id", columns, keep)
+    return latest_by_key(banded, "warehouse_id", columns, keep, every_version)
 
 
 def typed_stores(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -232,7 +236,7 @@ def typed_stores(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def clean_stores(raw: DataFrame, keep: Sequence[str] = (), bands: MasterBands = BANDS) -> DataFrame:
+def clean_stores(raw: DataFrame, keep: Sequence[str] = (), bands: MasterBands = BANDS, every_version: bool = False) -> DataFrame:
     """Typed stores with a size band, one row per ``store_id``; unknown warehouses kept."""
     valid = valid_rows(typed_stores(raw, keep), "stores")
     banded = valid.withColumn(
@@ -247,7 +251,7 @@ def clean_stores(raw: DataFrame, keep: Sequence[str] = (), bands: MasterBands =
         "store_id", "store_name", "country", "city", "region", "store_type", "size_sq_m",
         "warehouse_id", "created_at", "updated_at", "store_size_band",
     ]
-    return latest_by_key(banded, "store_id", columns, keep)
+    return latest_by_key(banded, "store_id", columns, keep, every_version)
 
 
 def typed_customers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -265,7 +269,7 @@ def typed_customers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def clean_customers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def clean_customers(raw: DataFrame, keep: Sequence[str] = (), every_version: bool = False) -> DataFrame:
     """Typed customers with a loyalty rank, one row per ``customer_id``."""
     valid = valid_rows(typed_customers(raw, keep), "customers")
     tier = F.col("loyalty_tier")
@@ -277,7 +281,7 @@ def clean_customers(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "customer_id", "customer_name", "country", "city", "customer_segment", "loyalty_tier",
         "signup_date", "created_at", "updated_at", "loyalty_rank",
     ]
-    return latest_by_key(ranked, "customer_id", columns, keep)
+    return latest_by_key(ranked, "customer_id", columns, keep, every_version)
 
 
 TYPED = {

@@ -1,4 +1,4 @@
-"""Check goods brought back to stores against what was bought."""
+"""Goods brought back to stores: checks against what was bought, and return rates per product."""
 
 from __future__ import annotations
 
@@ -58,3 +58,31 @@ def check_returns(returns: DataFrame, items: DataFrame) -> DataFrame:
     return ready.select(
         "return_id", "order_id", "product_id", "customer_id", "store_id", "return_date", "refund_amount", suspicions.alias("suspicions")
     )
+
+
+def product_return_rates(items: DataFrame, returns: DataFrame) -> DataFrame:
+    """One row per product that was sold or brought back: lines sold and returned, refunds, and the main reason.
+
+    Rejected returns do not count, repeated ones count once.  Of equally
+    frequent reasons the smallest is named.  Sales and returns are reduced to
+    one row per product before they are joined.
+    """
+    sold = items.groupBy("product_id").agg(F.count("*").alias("sold_line_count"))
+    accepted = returns.dropDuplicates(["return_id"]).filter(
+        F.col("product_id").isNotNull() & (F.col("return_status") != "rejected")
+    )
+    reasons = accepted.groupBy("product_id", "return_reason").agg(
+        F.count("*").alias("n"), F.sum(F.coalesce(F.nanvl("refund_amount", F.lit(None)), F.lit(0.0))).alias("refunds")
+    )
+    brought_back = reasons.groupBy("product_id").agg(
+        F.sum("n").alias("returned"), F.sum("refunds").alias("refunds"),
+        F.min(F.struct((-F.col("n")).alias("n"), "return_reason")).alias("main"),
+    )
+    return sold.join(brought_back, "product_id", "full").select(
+        "product_id",
+        F.coalesce("sold_line_count", F.lit(0)).alias("sold_line_count"),
+        F.coalesce("returned", F.lit(0)).alias("returned_line_count"),
+        F.when(F.col("sold_line_count") > 0, F.coalesce("returned", F.lit(0)) / F.col("sold_line_count")).alias("return_rate"),
+        F.coalesce("refunds", F.lit(0.0)).alias("refund_total"),
+        F.col("main.return_reason").alias("main_return_reason"),
+    )

@@ -1,13 +1,14 @@
-"""Shipment delay impact: value, severity, impact band and action per shipment event."""
+"""Shipments: value, severity, impact band and action of delays, and how long deliveries take."""
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyweave.functions.columns import ladder
+from supplyweave.functions.columns import ladder, passes, pick_one
 from supplyweave.operators.inventory import gold_stamp, locations
 
 
@@ -104,3 +105,29 @@ def shipment_delay_impact(
         ).alias("recommended_action"),
         gold_stamp(as_of),
     )
+
+
+def delivery_time_odds(shipments: DataFrame, as_of: dt.date) -> DataFrame:
+    """The share of shipments that has arrived by each day after dispatch, per route type and carrier.
+
+    Shipments still on their way at ``as_of`` count as waiting up to then, so
+    slow ones are not left out (the Kaplan-Meier estimate).  There is one row for
+    every duration at which a shipment arrived.  Shipments are first counted per
+    duration, of which a group has few.
+    """
+    rows = shipments.select("shipment_id", "event_timestamp", "event_id", "shipment_type", "carrier", "shipment_status", "shipment_date", "actual_delivery_date")
+    latest = pick_one(rows, ["shipment_id"], [F.col("event_timestamp"), F.col("event_id")])
+    delivered, today = passes(F.col("shipment_status") == "delivered"), F.lit(as_of)
+    arrived = delivered & passes(F.col("actual_delivery_date") <= today)
+    timed = latest.filter(~delivered | F.col("actual_delivery_date").isNotNull()).select(
+        "shipment_type", "carrier", arrived.alias("arrived"),
+        F.date_diff(F.when(arrived, F.col("actual_delivery_date")).otherwise(today), "shipment_date").alias("day"),
+    )
+    group = ["shipment_type", "carrier"]
+    days = timed.filter(F.col("day") >= 0).groupBy(*group, "day").agg(F.count_if("arrived").alias("arrived_count"), F.count("*").alias("n"))
+    by_day = Window.partitionBy(*group).orderBy("day")
+    waiting = F.sum("n").over(by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    left = F.product(1 - F.col("arrived_count") / F.col("waiting_count")).over(by_day)
+    return days.withColumn("waiting_count", waiting).select(
+        *group, "day", "arrived_count", "waiting_count", (1 - left).alias("arrived_share")
+    ).filter("arrived_count > 0")

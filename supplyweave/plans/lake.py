@@ -9,6 +9,7 @@ runs until an action; writing the layers out is done by :mod:`.jobs`.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -159,3 +160,14 @@ class Lake:
     @cached_property
     def entity_health(self) -> DataFrame:
         return health.entity_health(self.product_health, self.supplier_health, self.store_health, self.warehouse_health)
+
+
+class EarlierLake(Lake):
+    """The lake as it stood at an earlier time: only event records that the broker had received ``before`` it."""
+
+    def __init__(self, spark: SparkSession, root: str, before: dt.datetime):
+        super().__init__(spark, root)
+        self.before = before
+
+    def bronze(self, topic: str) -> DataFrame:
+        return super().bronze(topic).filter(F.col("eventhub_enqueued_timestamp") < F.lit(self.before))

@@ -8,9 +8,12 @@ work grows with the data.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from supplyweave.operators import baskets as _baskets
 from supplyweave.operators import contracts as _contracts
 from supplyweave.operators import events as ev
 from supplyweave.operators import references as _refs
@@ -18,13 +21,17 @@ from supplyweave.operators import replay as _replay
 from supplyweave.operators import fraud as _fraud
 from supplyweave.operators import graph as _gr
 from supplyweave.operators import graph_queries as _gq
+from supplyweave.operators import health as _health
+from supplyweave.operators import history as _history
 from supplyweave.operators import planning as _planning
 from supplyweave.operators import returns as _returns
+from supplyweave.operators import shipments as _shipments
 from supplyweave.plans import graph as _graph_plans
+from supplyweave.plans import history as _history_plans
 from supplyweave.plans import jobs as _jobs
 from supplyweave.plans import recovery as _recovery
 from supplyweave.plans.graph import graph_of
-from supplyweave.plans.lake import Lake
+from supplyweave.plans.lake import EarlierLake, Lake
 from supplyweave.sources.topics import TOPICS
 from supplyweave.streaming import bronze as _bronze_streams
 from supplyweave.streaming import silver as _silver_streams
@@ -223,6 +230,47 @@ def monthly_supply_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def build_master_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write every version of every master record, with the time it was valid, to a new run folder; the versions."""
+    return _history_plans.build_master_history(Lake(spark, root), _jobs.run_folder(spark, "master-history"))
+
+
+def price_deviations(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines charged at another price than the list price at the time of the order."""
+    lake = Lake(spark, root)
+    products = _history.with_validity(_history_plans.master_versions(lake, "products"), "product_id")
+    return _history.price_deviations(lake.order_items, products)
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that share three or more orders, and how much more often than by chance."""
+    return _baskets.bought_together(Lake(spark, root).order_items)
+
+
+def product_return_rates(spark: SparkSession, root: str) -> DataFrame:
+    """How often customers bring each product back, what that costs and why."""
+    lake = Lake(spark, root)
+    return _returns.product_return_rates(lake.order_items, lake.raw("return_movements"))
+
+
+def delivery_time_odds(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 7, 1)) -> DataFrame:
+    """The share of shipments that has arrived by each day after dispatch, those on their way included."""
+    return _shipments.delivery_time_odds(Lake(spark, root).shipments, as_of)
+
+
+def health_changes(
+    spark: SparkSession, root: str, since: dt.datetime = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Products, suppliers, stores and warehouses that moved to another risk band since a given time.
+
+    Both states are written to a new run folder first, so that no view is computed twice.
+    """
+    run = _jobs.run_folder(spark, "health-changes")
+    before, _ = _jobs.publish_layers(EarlierLake(spark, root, since), f"{run}/before")
+    now, _ = _jobs.publish_layers(Lake(spark, root), f"{run}/now")
+    return _health.health_changes(before.entity_health, now.entity_health)
+
+
 # Supply graph ------------------------------------------------------------------------------
 
 def supplier_nodes(spark: SparkSession, root: str) -> DataFrame:
