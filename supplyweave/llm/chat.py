@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplyweave.llm.common import numbered
+
 START, SYSTEM, USER, ASSISTANT = range(4)
 ROLES = ("", "system", "user", "assistant")
 #: Roles that may follow each role, and the roles that may end a conversation.
@@ -29,7 +31,7 @@ NEXT = {START: (SYSTEM, USER), SYSTEM: (USER,), USER: (ASSISTANT,), ASSISTANT: (
 ENDS = (USER, ASSISTANT)
 #: Costs of the edits. An unknown role costs less to replace than a known one.
 MERGE, RELABEL, NAME, INSERT = 2, 3, 1, 4
-#: Turns per block of a conversation, by turn number.
+#: Turns per block of a conversation.
 BLOCK_TURNS = 1000
 FAR = 1 << 40
 
@@ -163,22 +165,47 @@ def _by_block(rows: DataFrame, names: list[str], schema: str, function: Callable
     return rows.select(*names).repartition("conv_id", "lone", "block").sortWithinPartitions(*order).mapInArrow(run, schema)
 
 
+def _placed(conversations: DataFrame, block_turns: int) -> DataFrame:
+    """Every turn with its conversation, its number and its block of at most ``block_turns`` turns.
+
+    Most conversations are one block as they stand.  Only those that reach over
+    a block by their numbers, and turns without a number or a conversation, are
+    counted through.
+    """
+    last = F.lit((1 << 63) - 1)
+    turns = conversations.select(
+        F.col("conv_id").cast("long"), F.coalesce(F.col("turn").cast("long"), last).alias("turn"), "role", "text",
+        F.coalesce(F.col("conv_id").cast("string"), F.lit("-")).alias("key"),
+    )
+    block = F.floor(F.col("turn") / block_turns)
+    odd = turns.groupBy("key").agg(F.min(block).alias("low"), F.max(block).alias("high"), F.max("turn").alias("top"))
+    odd = odd.where((F.col("low") < F.col("high")) | (F.col("top") == last) | (F.col("key") == "-")).select("key")
+    plain = turns.join(odd, "key", "left_anti").select("conv_id", F.lit(0).cast("long").alias("lone"), F.lit(0).cast("long").alias("block"), "turn", "role", "text")
+    named = (F.col("turn") < last) & F.col("conv_id").isNotNull()
+    rest = turns.join(odd, "key", "left_semi")
+    rest = rest.where(named).dropDuplicates(["key", "turn", "role", "text"]).unionByName(rest.where(~named))
+    place = F.col("index")
+    alone = F.col("conv_id").isNull()
+    counted = numbered(rest, "key", "turn", "role", "text").select(
+        "conv_id", F.when(alone, place + 1).otherwise(0).alias("lone"), F.when(alone, 0).otherwise(F.floor(place / block_turns)).alias("block"),
+        place.alias("turn"), "role", "text",
+    )
+    return plain.unionByName(counted)
+
+
 def format_conversations(conversations: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
     """Render every conversation of ``conversations(conv_id, turn, role, text)``; other columns are ignored.
 
-    Returns ``conv_id``, ``part`` (0, and further parts only where turn numbers
-    go beyond ``block_turns``; their texts follow each other), ``turns``,
+    Returns ``conv_id``, ``part`` (0, and further parts only for conversations of
+    more than ``block_turns`` turns; their texts follow each other), ``turns``,
     ``messages``, ``edits`` and ``rendered``.  Roles are read without regard to
     case and white space at the ends; null and other roles are unknown.  Null
     texts are empty.  Turns are taken by number, then role and text; turns
-    without a number come last.  Turns without a ``conv_id`` are conversations
-    of their own.
+    without a number come last.  Turns equal in number, role and text were
+    delivered twice and count once; turns without a number all count.  Turns
+    without a ``conv_id`` are conversations of their own.
     """
-    block = F.coalesce(F.floor(F.col("turn") / block_turns), F.lit(1 << 40)).cast("long")
-    lone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text")).otherwise(F.lit(0))
-    rows = conversations.select(
-        F.col("conv_id").cast("long"), lone.alias("lone"), block.alias("block"), F.coalesce(F.col("turn").cast("long"), F.lit((1 << 63) - 1)).alias("turn"), "role", "text"
-    )
+    rows = _placed(conversations, block_turns)
     # Only conversations with several blocks need their matrices.
     several = rows.groupBy("conv_id", "lone").agg(F.min("block").alias("low"), F.max("block").alias("high")).where("conv_id is not null and low < high")
     cut = rows.join(several.select("conv_id", "lone"), ["conv_id", "lone"], "left_semi")

@@ -83,7 +83,7 @@ def _both_ways(links: np.ndarray, width: int) -> np.ndarray:
     order = np.lexsort((ends[2], ends[1], ends[0]))
     a, b, rank = (e[order] for e in ends)
     pair = a.astype(np.int64) * len(links) + b
-    fresh = np.r_[True, pair[1:] != pair[:-1]]
+    fresh = np.r_[True, pair[1:] != pair[:-1]][: len(pair)]  # a lone node has no links
     a, b, rank = a[fresh], b[fresh], rank[fresh]
     order = np.lexsort((rank, a))
     a, b = a[order], b[order]
@@ -163,8 +163,14 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Each vector by a power of two, so that its largest component is near one: squares neither overflow nor vanish."""
+    _, exponent = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
+    return np.ldexp(vectors, -exponent)
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    scaled = _scaled(vectors)
     return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
 
 
@@ -222,14 +228,14 @@ def search_index(index: DataFrame, queries: DataFrame, k: int, breadth: int = BR
                 if turns[start] == 0:
                     row = batch.slice(start, 1)
                     ids = row.column(3).flatten().to_numpy()
-                    vectors = row.column(4).flatten().to_numpy().reshape(len(ids), -1)
+                    vectors = _scaled(row.column(4).flatten().to_numpy().reshape(len(ids), -1))
                     norms = np.linalg.norm(vectors, axis=1)
                     flat = row.column(6).flatten().to_numpy().reshape(-1, LINKS)
                     graph = Graph(_unit(vectors), np.split(flat, np.cumsum(row.column(5).flatten().to_numpy())[:-1]))
                     continue
                 for at in range(start, end, QUERY_BATCH):
                     part = batch.slice(at, min(QUERY_BATCH, end - at))
-                    asked = _matrix(part.column(4))
+                    asked = _scaled(_matrix(part.column(4)))
                     nodes = search_graph(graph, _unit(asked), max(breadth, k))[:, : 2 * k + 8]
                     exact = np.einsum("qd,qcd->qc", asked, vectors[nodes]) / (np.linalg.norm(asked, axis=1)[:, None] * norms[nodes])
                     exact = np.where(nodes >= 0, exact, -np.inf)
@@ -251,7 +257,8 @@ def nearest_neighbours(
     ``table`` has ``vec_id`` and ``embedding``; ``is_query`` picks the query
     rows.  Rows without an id, and vectors that are null, zero or hold null or
     non-finite components, take no part.  Rows that repeat an id and its vector
-    count once.  Ties go to the smaller id.
+    count once; of different vectors with the same id, the first by value is
+    searched.  Ties go to the smaller id.
 
     Equal vectors are one node of the graph, which stands for the ``k + 1``
     smallest of their ids; no query can need more of them.
@@ -264,9 +271,9 @@ def nearest_neighbours(
     rank = F.dense_rank().over(Window.partitionBy("same").orderBy("vec_id"))
     few = marked.select("same", "vec_id", rank.alias("rank")).where(F.col("rank") <= k + 1)
     copies = few.groupBy("same").agg(F.sort_array(F.collect_set("vec_id")).alias("copies")).select("copies", F.col("copies")[0].alias("node"))
-    first = marked.join(copies.select(F.col("node").alias("vec_id")), "vec_id", "left_semi").groupBy("vec_id").agg(F.first("vector").alias("vector"))
+    first = marked.join(copies.select(F.col("node").alias("vec_id")), "vec_id", "left_semi").groupBy("vec_id").agg(F.min("vector").alias("vector"))
     index = stash(build_index(first, shard_vectors), "vector-index")
-    queries = marked.where("asks").groupBy("vec_id").agg(F.first("vector").alias("vector")).withColumnRenamed("vec_id", "query_id")
+    queries = marked.where("asks").groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumnRenamed("vec_id", "query_id")
     hits = search_index(index, queries, k + 1, breadth)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     nodes = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k + 1)

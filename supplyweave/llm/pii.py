@@ -3,15 +3,17 @@
 E-mail addresses, IP addresses, payment cards and phone numbers are recognised
 by their form.  These finds are the *seeds* of a bootstrapping step for
 identifiers whose form is not enough: the words around seeds are patterns such
-as ``card no. _``; a pattern that mostly surrounds known identifiers is trusted,
-and what else it surrounds becomes known, and so on for a few rounds.  Patterns
-and instances form a graph that Spark scores with joins and aggregates.
+as ``card no. _``; a pattern that surrounds known identifiers, and hardly any
+token known to be something else, is trusted.  What else it surrounds becomes
+known, and so on for a few rounds.  Patterns and instances form a graph that
+Spark scores with joins and aggregates.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,8 +32,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Runs that can be an identifier: no white space, at least one digit or an at sign.
 TOKEN = re.compile(r"(?<!\S)(?=[^\s0-9@]*+[0-9@])\S++")
 EDGES = "\"'`.,;:!?()[]{}<>|*#$%&="
-#: Longest token that can be an identifier, and how far around it context is read.
-TOKEN_CHARS, CONTEXT_CHARS = 64, 60
+#: Longer tokens and patterns are known by a hash, so that a text of one huge word takes little room.
+KEY_CHARS = 64
 
 SPAN = "struct<start:int,kind:int,end:int>"
 
@@ -73,17 +75,26 @@ def find_by_form(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def _key(text: str) -> str:
+    text = text.lower()
+    return text if len(text) <= KEY_CHARS else sha256(text.encode()).hexdigest()
+
+
 def _patterns(text: str, start: int, end: int) -> list[str]:
     """Lexical patterns around a span: the two words before it, and one word on either side."""
-    before = text[max(0, start - CONTEXT_CHARS) : start].lower().split()
-    after = text[end : end + CONTEXT_CHARS].lower().split()[:1]
-    out = [f"{before[-2]} {before[-1]} _"] if len(before) > 1 else []
-    return out + ([f"{before[-1]} _ {after[0]}"] if before and after else [])
+    reach, before, after = 32, [], []
+    while len(before) < 3 and reach < 4 * start:  # a third word shows that the other two are whole
+        before, reach = text[max(0, start - reach) : start].split(), reach * 4
+    reach = 32
+    while len(after) < 2 and reach < 4 * (len(text) - end):
+        after, reach = text[end : end + reach].split(), reach * 4
+    out = [_key(f"{before[-2]} {before[-1]} _")] if len(before) > 1 else []
+    return out + ([_key(f"{before[-1]} _ {after[0]}")] if before and after else [])
 
 
 def _mentions(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
     """Seeds, and tokens that might be identifiers, with the patterns around them."""
-    out = [dict(start=a, kind=k, end=b, instance=text[a:b].lower(), patterns=_patterns(text, a, b)) for a, k, b in known]
+    out = [dict(start=a, kind=k, end=b, instance=_key(text[a:b]), patterns=_patterns(text, a, b)) for a, k, b in known]
     at = 0
     for m in TOKEN.finditer(text):
         start, end = m.span()
@@ -93,9 +104,9 @@ def _mentions(text: str, known: list[tuple[int, int, int]]) -> list[dict]:
             end -= 1
         while at < len(known) and known[at][2] <= start:
             at += 1
-        if start == end or end - start > TOKEN_CHARS or any(a < end for a, _, b in known[at : at + 4] if b > start):
+        if start == end or any(a < end for a, _, b in known[at : at + 4] if b > start):
             continue
-        out.append(dict(start=start, kind=None, end=end, instance=text[start:end].lower(), patterns=_patterns(text, start, end)))
+        out.append(dict(start=start, kind=None, end=end, instance=_key(text[start:end]), patterns=_patterns(text, start, end)))
     return out
 
 
@@ -126,11 +137,14 @@ def learn_patterns(mentions: DataFrame, rounds: int = 3, min_instances: int = 5,
     """Score the graph of patterns and instances; return trusted patterns as ``(pattern, kind, trust)``.
 
     ``mentions`` has ``instance``, ``patterns`` and ``kind`` (null where
-    unknown).  A pattern's trust in a kind is the mean belief in that kind over
-    the different instances it surrounds; it counts once at least
-    ``min_instances`` of them are believed.  An instance of a known form is
-    believed fully.  Others take the highest trust of the patterns around them.
-    Copies of a text add nothing, as each instance of a pattern counts once.
+    unknown).  An instance of a known form is believed fully.  An unknown one that
+    mostly stands in patterns without any such instance is known to be something
+    else, like a year or a price.  A pattern's trust in a kind is the belief in
+    that kind over the different instances it surrounds, divided by itself plus
+    the instances known to be something else; unknown ones count neither way.  It
+    counts once at least ``min_instances`` are believed.  Other instances
+    take the highest trust of the patterns around them.  Copies of a text add
+    nothing, as each instance of a pattern counts once.
     """
     edges = stash(
         mentions.select(F.explode("patterns").alias("pattern"), "instance", "kind")
@@ -138,14 +152,20 @@ def learn_patterns(mentions: DataFrame, rounds: int = 3, min_instances: int = 5,
         "pattern-graph",
     )
     belief = edges.where("seed is not null").groupBy("instance").agg(F.max("seed").alias("kind")).withColumn("belief", F.lit(1.0))
-    instances = edges.groupBy("pattern").agg(F.count("*").alias("n"))
+    seeded = edges.where("seed is not null").select("pattern").distinct().withColumn("near", F.lit(1))
+    others = (
+        edges.join(seeded, "pattern", "left").groupBy("instance")
+        .agg(F.max("seed").alias("known"), F.count("near").alias("near"), F.count("*").alias("all"))
+        .where("known is null and 2 * near < all").select("instance")
+    )
+    against = stash(edges.join(others, "instance", "left_semi").groupBy("pattern").agg(F.count("*").alias("against")), "counter-evidence")
     trusted = None
     for turn in range(rounds):
         trusted = stash(
             edges.join(belief, "instance")
             .groupBy("pattern", "kind").agg(F.sum("belief").alias("mass"))
-            .join(instances, "pattern")
-            .select("pattern", "kind", "mass", (F.col("mass") / F.col("n")).alias("trust"))
+            .join(against, "pattern", "left")
+            .select("pattern", "kind", "mass", (F.col("mass") / (F.col("mass") + F.coalesce("against", F.lit(0)))).alias("trust"))
             .where((F.col("mass") >= min_instances) & (F.col("trust") >= min_trust))
             .groupBy("pattern").agg(F.max(F.struct("trust", "kind")).alias("best"))
             .select("pattern", "best.kind", "best.trust"),
