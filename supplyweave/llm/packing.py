@@ -119,6 +119,11 @@ def _fillings(counts: Counter, capacity: int, spare: int, plentiful: bool) -> It
     longest = max(counts)
     room = capacity - longest
     others = counts - Counter([longest])
+    if others[room] and not plentiful:  # one piece that fills the sequence up dominates every other filling
+        parts = ((longest, 2),) if room == longest else ((longest, 1), (room, 1))
+        times = min(counts[length] // n for length, n in parts)
+        yield (parts, times), 0
+        return
     lengths = sorted((x for x in others if x <= room), key=lambda x: (others[x] if plentiful else 1) * x, reverse=True)
     reach, mask = [1], (1 << (room + 1)) - 1
     for length in reversed(lengths):
@@ -178,13 +183,17 @@ def complete(counts: dict[int, int], capacity: int, sequences: int, effort: int
 def plan(counts: dict[int, int], capacity: int, effort: int = EFFORT) -> list[Filling]:
     """How to fill sequences of ``capacity`` tokens with so many pieces of each length."""
     best, least = best_fit(counts, capacity), least_sequences(counts, capacity)
-    while least < (used := sum(times for _, times in best)):
-        goal = (least + used) // 2
+    used = sum(times for _, times in best)
+    goal = used - 1  # if not even one sequence can be saved, no more can
+    while least <= goal:
         better = complete(counts, capacity, goal, effort) or complete(counts, capacity, goal, effort, plentiful=True)
         if better:
-            best = better
+            best, used = better, sum(times for _, times in better)
         else:
             least = goal + 1
+            if least == used:
+                break
+        goal = (least + used - 1) // 2
     return best
 
 
