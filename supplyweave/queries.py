@@ -32,8 +32,9 @@ from supplyweave.plans import jobs as _jobs
 from supplyweave.plans import recovery as _recovery
 from supplyweave.plans.graph import graph_of
 from supplyweave.plans.lake import EarlierLake, Lake
-from supplyweave.sources.topics import TOPICS
+from supplyweave.sources.topics import TOPIC_BY_NAME, TOPICS
 from supplyweave.streaming import bronze as _bronze_streams
+from supplyweave.streaming import shortages as _shortages
 from supplyweave.streaming import silver as _silver_streams
 
 
@@ -230,6 +231,21 @@ def monthly_supply_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def shortage_alerts(
+    spark: SparkSession,
+    root: str,
+    duration: dt.timedelta = dt.timedelta(days=7),
+    as_of: dt.datetime = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    """Products that stayed at or below their safety stock at a location for a week, from the stream of movements."""
+    run, topic = _jobs.run_folder(spark, "shortages"), TOPIC_BY_NAME["inventory"]
+    records = _bronze_streams.record_files_stream(spark, f"{root}/{topic.raw_table}.parquet")
+    _bronze_streams.start_landing(records, topic, f"{run}/bronze", f"{run}/checkpoints/bronze").awaitTermination()
+    bronze = _silver_streams.bronze_stream(spark, f"{run}/bronze", topic.name)
+    _shortages.start_tracking(bronze, f"{run}/silver", f"{run}/shortages", f"{run}/checkpoints", as_of).awaitTermination()
+    return _shortages.shortage_alerts(spark, f"{run}/shortages", duration, as_of)
+
+
 def build_master_history(spark: SparkSession, root: str) -> DataFrame:
     """Write every version of every master record, with the time it was valid, to a new run folder; the versions."""
     return _history_plans.build_master_history(Lake(spark, root), _jobs.run_folder(spark, "master-history"))
