@@ -126,3 +126,14 @@ def test_product_health_rules(spark):
     out = {r["entity_id"]: r for r in health.product_health(prods, pos, risk, delays, demand).collect()}
     assert (out["P1"]["health_score"], out["P1"]["risk_band"], out["P1"]["delayed_shipment_count"]) == (90, "low", None)
     assert (out["P2"]["health_score"], out["P2"]["risk_band"], out["P2"]["main_risk_reason"]) == (50, "medium", "shipment_delay")
+
+
+def test_health_changes_list_only_other_bands(spark):
+    from supplyweave.operators.health import health_changes
+
+    schema = "entity_type string, entity_id string, risk_band string, health_score int, main_risk_reason string"
+    before = spark.createDataFrame([("store", "a", "low", 90, "x"), ("store", "b", "low", 90, "x"), ("product", "a", "high", 10, "y")], schema)
+    after = spark.createDataFrame([("store", "a", "low", 80, "z"), ("store", "b", "high", 20, "z"), ("product", "a", "low", 95, "x")], schema)
+    assert sorted(map(tuple, health_changes(before, after).collect())) == [
+        ("product", "a", "high", "low", 10, 95, "y", "x"), ("store", "b", "low", "high", 90, 20, "x", "z")]
+    assert health_changes(after, after).isEmpty()
