@@ -128,18 +128,20 @@ def _fillings(counts: Counter, capacity: int, spare: int, plentiful: bool) -> It
     reach, mask = [1], (1 << (room + 1)) - 1
     for length in reversed(lengths):
         sums, left, step = reach[-1], min(others[length], room // length), 1
-        while left:
+        while left and sums != mask:  # once every sum can be made up, more lengths add none
             sums |= sums << min(step, left) * length & mask
             left, step = left - min(step, left), step * 2
         reach.append(sums)
     reach.reverse()
+    there = sum(1 << x for x in lengths)
     for waste in range(min(room, spare) + 1):
         if not reach[0] >> (room - waste) & 1:
             continue
         for filling in _exactly(lengths, others, reach, room - waste):
-            whole = Counter(dict(filling))
-            if not plentiful and _dominated(filling, sum(1 << x for x in lengths if others[x] > whole[x]), waste):
+            used_up = sum(1 << x for x, n in filling if others[x] == n)
+            if not plentiful and _dominated(filling, there & ~used_up, waste):
                 continue
+            whole = Counter(dict(filling))
             whole[longest] += 1
             times = min(counts[x] // n for x, n in whole.items())
             if waste:
