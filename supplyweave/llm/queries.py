@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from supplyweave.llm import bpe, chat, codes, decontaminate, lines, merkle, neighbours, packing, pii, quality, shards, simhash, toxicity
@@ -24,7 +24,11 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Where documents hold personal data: counts per kind and all spans."""
     found = pii.find_personal_data(_table(spark, root, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(pii.KINDS)]
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long")
+
+    counts = [count(kind).alias(f"n_{name}") for kind, name in enumerate(pii.KINDS)]
     return found.select(
         "doc_id",
         *counts,
