@@ -1,74 +1,171 @@
 """Find training documents that hold passages of benchmark items, also edited ones.
 
-All word n-grams of the items are seeds: where a document has one, the words
-around it are aligned with the item (Smith-Waterman), which tolerates words that
-were replaced, added or left out.  No n-gram is left out, as an edited or partial
-copy may have kept only a few, and those can be common ones.  The items are the small side: they are taken in
-blocks of bounded size, each of which is held against all documents.
+Rare word sequences of the items are seeds.  Spark joins them to the passages of
+the documents that hold them, and each passage is aligned with its items
+(Smith-Waterman), which tolerates words that were replaced, added or left out.
+
+A sequence is rare if few items share it and if it stands between few different
+pairs of words in the documents.  Copies of an item repeat its words together
+with their neighbours, so an item stays rare however often it was copied, while
+"one of the" does not.  Every place of an item takes the shortest sequence from
+there on that is rare, so each part of it has seeds and partial copies are found.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyweave.llm.common import map_batches, row_key, stash
 
 WORD = re.compile(r"\w+")
-SEED_WORDS = 3
+#: Words of a seed: the shortest first, each twice as long as the one before.
+SEED_WORDS = (3, 6, 12)
+#: More items than this share a common sequence, such as an instruction.
+COMMON_ITEMS = 100
+#: A common sequence stands between more different pairs of words than this, and than this share of all documents.
+COMMON_PLACES, COMMON_SHARE = 100, 0.001
 #: Share of an item's words that must align, less half a word for every edit.
 MIN_SHARE = 0.5
 #: As many aligned words are a leak however long the item is: an excerpt of this length is hardly ever chance.
 MIN_WORDS = 13
 MISMATCH = GAP = 0.5
-#: Items held against the documents at a time.
-BLOCK_ITEMS = 20_000
-#: Windows start at multiples of this many words; this many more words on both sides leave room for additions.
-GRID, SLACK = 8, 8
-#: Alignment cells worked on at a time.
-CELLS = 4_000_000
-
-
-class Items:
-    """The items of one block as numbers: words, n-grams, and where each n-gram stands."""
-
-    def __init__(self, items: list[tuple[int, str | None]]) -> None:
-        split = [(i, WORD.findall((t or "").lower())) for i, t in items]
-        split = [(i, w) for i, w in split if len(w) >= SEED_WORDS]
-        self.ids = np.array([i for i, _ in split], dtype=np.int64)
-        self.number = {w: n for n, w in enumerate(sorted({x for _, words in split for x in words}), 1)}
-        self.words = [np.array([self.number[w] for w in words], dtype=np.int64) for _, words in split]
-        codes = [self.codes(w) for w in self.words]
-        self.code = np.concatenate([np.zeros(0, np.int64), *codes])
-        self.item = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
-        self.at = np.concatenate([np.zeros(0, np.int64), *(np.arange(len(c)) for c in codes)])
-        order = np.argsort(self.code, kind="stable")
-        self.code, self.item, self.at = self.code[order], self.item[order], self.at[order]
-
-    def codes(self, words: np.ndarray) -> np.ndarray:
-        """One number per n-gram; 0 where a word is not of any item."""
-        n = max(len(words) - SEED_WORDS + 1, 0)
-        parts = [words[i : i + n] for i in range(SEED_WORDS)]
-        code = np.zeros(n, dtype=np.int64)
-        for p in parts:
-            code = code * (len(self.number) + 1) + p
-        return np.where(np.logical_and.reduce([p > 0 for p in parts]), code, 0)
-
-    def read(self, text: str | None) -> np.ndarray:
-        get = self.number.get
-        return np.array([get(w, 0) for w in WORD.findall((text or "").lower())], dtype=np.int64)
-
-    def hits(self, codes: np.ndarray) -> np.ndarray:
-        """Places of the n-grams that are seeds."""
-        if not len(self.code):
-            return np.zeros(0, dtype=np.int64)
-        there = np.flatnonzero(codes)
-        found = np.searchsorted(self.code, codes[there])
-        return there[self.code[np.minimum(found, len(self.code) - 1)] == codes[there]]
+#: Windows start at multiples of this many words.
+GRID = 8
+#: Most bits of the filter that tasks hold to skip sequences of no item.  A full filter skips fewer; the join stays exact.
+FILTER_BITS = 1 << 28
+#: Words of windows aligned at a time.
+CELLS = 1_000_000
+
+
+def read(text: str | None) -> np.ndarray:
+    """A number from 1 for every word, the same on all machines."""
+    words = WORD.findall((text or "").lower())
+    hashes = np.fromiter(map(zlib.crc32, map(str.encode, words)), dtype=np.uint32, count=len(words))
+    return (hashes % (2**31 - 1) + 1).astype(np.int32)
+
+
+def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    x = a * np.uint64(0x9E3779B97F4A7C15) + b
+    return (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def sequences(words: np.ndarray) -> list[np.ndarray]:
+    """One number for the sequence that starts at each word, for every length in ``SEED_WORDS``."""
+    w = words.astype(np.uint64)
+    found = [_mix(_mix(w[:-2], w[1:-1]), w[2:])]
+    for half in SEED_WORDS[:-1]:
+        found.append(_mix(found[-1][:-half], found[-1][half:]))
+    return found
+
+
+class Filter:
+    """Tells which sequences may be in a table with a column ``code``: never wrong on those that are."""
+
+    def __init__(self, table: DataFrame) -> None:
+        wanted = 256 * max(table.count(), 256)
+        self.bits = min(FILTER_BITS, 1 << (wanted - 1).bit_length())
+        slots = F.array(F.col("code").bitwiseAND(self.bits - 1), F.shiftrightunsigned("code", 32).bitwiseAND(self.bits - 1))
+        cells = table.select(F.explode(slots).alias("slot")).groupBy(F.shiftright("slot", 6).alias("cell"))
+        rows = cells.agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("set")).toPandas()
+        self.cells = np.zeros(self.bits // 64, dtype=np.int64)
+        self.cells[rows["cell"].to_numpy(np.int64)] = rows["set"].to_numpy(np.int64)
+
+    def _set(self, slots: np.ndarray) -> np.ndarray:
+        slots = (slots & np.uint64(self.bits - 1)).astype(np.int64)
+        return self.cells[slots >> 6] >> (slots & 63) & 1 > 0
+
+    def places(self, codes: np.ndarray) -> np.ndarray:
+        first = np.flatnonzero(self._set(codes))
+        return first[self._set(codes[first] >> np.uint64(32))]
+
+
+def _item_sequences(items: DataFrame) -> DataFrame:
+    """``(item, at, level, code)``: every sequence of every item, by its place and the index of its length."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        parts = [np.zeros((0, 4), dtype=np.int64)]
+        for item, words in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for level, codes in enumerate(sequences(np.array(words.as_py(), dtype=np.int32))):
+                n = len(codes)
+                parts.append(np.stack([np.full(n, item), np.arange(n), np.full(n, level), codes.view(np.int64)], axis=1))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(parts).T], ["item", "at", "level", "code"])
+
+    return map_batches(items, run, "item long, at long, level long, code long")
+
+
+def _neighbours(docs: DataFrame, known: Filter) -> DataFrame:
+    """``(code, around)``: the known sequences in ``docs.text``, with a number for the pair of words around each."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        parts = [np.zeros((0, 2), dtype=np.uint64)]
+        for text in batch.column(0).to_pylist():
+            words = read(text)
+            padded = np.r_[0, words, 0].astype(np.uint64)
+            for size, codes in zip(SEED_WORDS, sequences(words)):
+                at = known.places(codes)
+                parts.append(np.stack([codes[at], _mix(padded[at], padded[at + size + 1])], axis=1))
+        found = np.concatenate(parts)
+        found = found[np.unique(_mix(found[:, 0], found[:, 1]), return_index=True)[1]].view(np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["code", "around"])
+
+    return map_batches(docs.select("text"), run, "code long, around long")
+
+
+def choose_seeds(items: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(code, item, at)``: for each place of an item the shortest rare sequence, if any document has it.
+
+    An item without any rare sequence keeps its longest ones.
+    """
+    every = stash(_item_sequences(items), "item-sequences")
+    limit = max(COMMON_PLACES, COMMON_SHARE * docs.count())
+    places = _neighbours(docs, Filter(every)).groupBy("code").agg(F.approx_count_distinct("around", 0.1).alias("places"))
+    shared = every.groupBy("code").agg(F.count_distinct("item").alias("items"))
+    rare = (F.col("items") <= COMMON_ITEMS) & (F.coalesce("places", F.lit(0)) <= limit)
+    rated = every.join(shared, "code").join(places, "code", "left").withColumn("rare", rare)
+    item = Window.partitionBy("item")
+    rated = rated.withColumn("any_rare", F.max("rare").over(item)).withColumn("longest", F.max("level").over(item))
+    usable = rated.where(F.col("rare") | (~F.col("any_rare") & (F.col("level") == F.col("longest"))))
+    chosen = usable.groupBy("item", "at").agg(F.min(F.struct("level", "code", "places")).alias("seed"))
+    return stash(chosen.where("seed.places > 0").select("seed.code", "item", "at"), "seeds")
+
+
+def _passages(docs: DataFrame, seeds: Filter, reach: int) -> DataFrame:
+    """The parts of documents within ``reach`` words of a seed, as numbers, with the seeds in them and their places."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        source, first, words_in, codes_in, places_in = [], [], [], [], []
+        for row, text in enumerate(batch.column(2).to_pylist()):
+            words = read(text)
+            hits = [(seeds.places(codes), codes) for codes in sequences(words)]
+            at = np.concatenate([places for places, _ in hits])
+            if not len(at):
+                continue
+            code = np.concatenate([codes[places] for places, codes in hits]).view(np.int64)
+            order = np.argsort(at, kind="stable")
+            at, code = at[order], code[order]
+            cuts = np.flatnonzero(np.diff(at) > 2 * reach) + 1
+            for places, codes in zip(np.split(at, cuts), np.split(code, cuts)):
+                start = max(int(places[0]) - reach, 0)
+                source.append(row)
+                first.append(start)
+                words_in.append(words[start : places[-1] + reach])
+                codes_in.append(codes)
+                places_in.append(places)
+        rows = pa.array(source, pa.int64())
+        columns = [
+            batch.column(0).take(rows), batch.column(1).take(rows), pa.array(first, pa.int64()),
+            pa.array(words_in, pa.list_(pa.int32())), pa.array(codes_in, pa.list_(pa.int64())), pa.array(places_in, pa.list_(pa.int64())),
+        ]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "first", "passage", "codes", "places"])
+
+    schema = "doc_id long, row struct<a:bigint,b:bigint>, first long, passage array<int>, codes array<bigint>, places array<bigint>"
+    return map_batches(docs, run, schema)
 
 
 def align(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -89,16 +186,12 @@ def align(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return best
 
 
-def _rows(lists: list[np.ndarray], which: np.ndarray, start: np.ndarray, size: np.ndarray, pad: int) -> np.ndarray:
-    """``size`` entries of the lists ``which`` from ``start`` on, as rows; ``pad`` stands where there are none."""
-    used, which = np.unique(which, return_inverse=True)
-    parts = [lists[i] for i in used]
-    ends = np.cumsum([len(p) for p in parts])
-    at = start[:, None] + np.arange(size.max())
-    long = np.diff(ends, prepend=0)[which]
-    there = (at >= 0) & (at < np.minimum(long, start + size)[:, None])
-    first = np.r_[0, ends[:-1]][which]
-    return np.where(there, np.concatenate(parts)[np.where(there, at + first[:, None], 0)], pad)
+def _matrix(lists: pa.ListArray, pad: int) -> np.ndarray:
+    """Lists of numbers as rows of equal length."""
+    size = lists.value_lengths().to_numpy()
+    rows = np.full((len(lists), size.max()), pad, dtype=np.int64)
+    rows[np.arange(size.max()) < size[:, None]] = lists.flatten().to_numpy()
+    return rows
 
 
 def _shared_words(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -110,74 +203,65 @@ def _shared_words(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return (found & (items > 0)).sum(axis=1)
 
 
-def _scores(items: Items, texts: list[str | None], min_share: float, min_words: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(text, item, share of the item that aligns)`` for every alignment that is long enough."""
-
-    def enough(words: np.ndarray, size: np.ndarray) -> np.ndarray:
-        return (words / size >= min_share) | (words >= min_words)
-
-    documents = [items.read(t) for t in texts]
-    pairs = [np.zeros((0, 3), dtype=np.int64)]
-    for d, words in enumerate(documents):
-        codes = items.codes(words)
-        hits = items.hits(codes)
-        if not len(hits):
-            continue
-        low, high = np.searchsorted(items.code, codes[hits], "left"), np.searchsorted(items.code, codes[hits], "right")
-        seed = np.repeat(low - np.r_[0, np.cumsum(high - low)[:-1]], high - low) + np.arange((high - low).sum())
-        start = np.repeat(hits, high - low) - items.at[seed]
-        pairs.append(np.unique(np.stack([np.full(len(seed), d), items.item[seed], start // GRID * GRID], axis=1), axis=0))
-    found = np.concatenate(pairs)
-    length = np.array([len(w) for w in items.words], dtype=np.int64)
-    found = found[np.argsort(length[found[:, 1]], kind="stable")]
-    score = np.zeros(len(found))
-    at = 0
-    while at < len(found):
-        step = max(1, CELLS // int(length[found[at, 1]] + 2 * SLACK + GRID))
-        part = found[at : at + step]
-        size = length[part[:, 1]]
-        item = _rows(items.words, part[:, 1], np.zeros(len(part), np.int64), size, -1)
-        window = _rows(documents, part[:, 0], part[:, 2] - SLACK, size + 2 * SLACK + GRID, 0)
-        able = enough(_shared_words(item, window), size)
-        score[at : at + step][able] = align(item[able], window[able])
-        at += step
-    size = length[found[:, 1]]
-    kept = enough(score, size)
-    return found[kept, 0], found[kept, 1], score[kept] / size[kept]
+def _aligned(pairs: DataFrame, min_share: float, min_words: float) -> DataFrame:
+    """The pairs whose ``words`` align well enough with ``near``, with the share that does."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        size = batch.column("words").value_lengths().to_numpy()
+        width = batch.column("near").value_lengths().to_numpy()
+        order = np.argsort(-width, kind="stable")
+        score = np.zeros(len(size))
+        at = 0
+        while at < len(order):
+            part = order[at : at + max(1, CELLS // int(width[order[at]]))]
+            at += len(part)
+            item, window = _matrix(batch.column("words").take(pa.array(part)), -1), _matrix(batch.column("near").take(pa.array(part)), 0)
+            most = _shared_words(item, window)
+            able = (most / size[part] >= min_share) | (most >= min_words)
+            if able.any():
+                score[part[able]] = align(item[able], window[able])
+        kept = pa.array(np.flatnonzero((score / size >= min_share) | (score >= min_words)))
+        columns = [batch.column(name).take(kept) for name in ("doc_id", "row", "item")]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(score / size).take(kept)], ["doc_id", "row", "item", "share"])
+
+    return map_batches(pairs, run, "doc_id long, row struct<a:bigint,b:bigint>, item long, share double")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE, min_words: float = MIN_WORDS) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds, with the share of the item that aligns.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
-    ``text``; other columns are ignored.  Returns ``doc_id``, ``item_id``,
-    ``share`` and ``row``, a key of the document's row.  A document holds an item
-    if ``min_share`` of the item aligns, or ``min_words`` words of it.  Case and punctuation do
-    not matter.  Items of fewer than three words cannot be told from chance and
-    match nothing; neither do null and empty texts.
+    ``text``; other columns are ignored.  Returns ``doc_id``, ``row``, a key of
+    the document's row, ``item_id`` and ``share``; equal rows count once.  A
+    document holds an item if ``min_share`` of the item aligns, or ``min_words``
+    words of it.  Case and punctuation do not matter.  Items of fewer than three
+    words cannot be told from chance and match nothing; neither do null and empty
+    texts, nor copies that kept only common sequences of an item.
     """
     source = docs.select(F.col("doc_id").cast("long"), row_key("doc_id", "text").alias("row"), "text")
-    blocks = max(1, -(-benchmark.count() // BLOCK_ITEMS))
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = None
-    for b in range(blocks):
-        items = Items([tuple(r) for r in benchmark.where(block == b).select(F.col("item_id").cast("long"), "text").distinct().collect()])
-        leaks = _leaks(source, items, min_share, min_words)
-        found = leaks if found is None else found.unionByName(leaks)
-    return stash(found, "leaks")
-
+    named = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.xxhash64("text").alias("item"), "text")
 
-def _leaks(docs: DataFrame, items: Items, min_share: float, min_words: float) -> DataFrame:
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        text, item, share = _scores(items, batch.column(2).to_pylist(), min_share, min_words)
-        order = np.lexsort((-share, item, text))
-        text, item, share = text[order], item[order], share[order]
-        best = np.r_[True, (text[1:] != text[:-1]) | (item[1:] != item[:-1])][: len(text)]
-        rows = pa.array(text[best])
-        columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(items.ids[item[best]]), pa.array(share[best])]
-        return pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "item_id", "share"])
-
-    return map_batches(docs, run, "doc_id long, row struct<a:bigint,b:bigint>, item_id long, share double")
+        words = pa.array([read(t) for t in batch.column(1).to_pylist()], pa.list_(pa.int32()))
+        return pa.RecordBatch.from_arrays([batch.column(0), words], ["item", "words"])
+
+    texts = map_batches(named.select("item", "text").dropDuplicates(["item"]), run, "item long, words array<int>")
+    items = stash(texts.where(F.size("words") >= SEED_WORDS[0]), "benchmark-items")
+    seeds = choose_seeds(items, source)
+    longest = items.agg(F.max(F.size("words"))).first()[0] or 0
+    passages = stash(_passages(source, Filter(seeds), 2 * longest + GRID), "passages")
+
+    hits = passages.select("row", "first", F.explode(F.arrays_zip("codes", "places")).alias("hit"))
+    start = F.floor((F.col("places") - F.col("at")) / GRID) * GRID
+    pairs = hits.select("row", "first", "hit.*").withColumnRenamed("codes", "code").join(seeds, "code")
+    pairs = pairs.select("row", "first", "item", start.alias("start")).distinct()
+    # a window leaves room for as many added words as the item has, on both sides of the seed
+    size = F.size("words")
+    near = F.slice("passage", F.greatest(F.col("start") - size - F.col("first"), F.lit(0)).cast("int") + 1, 3 * size + GRID)
+    held = passages.select("doc_id", "row", "first", "passage").distinct()
+    pairs = pairs.join(held, ["row", "first"]).join(items, "item").select("doc_id", "row", "item", "words", near.alias("near"))
+    found = _aligned(pairs, min_share, min_words).join(named.select("item", "item_id").distinct(), "item")
+    return stash(found.groupBy("doc_id", "row", "item_id").agg(F.max("share").alias("share")), "leaks")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHARE, min_words: float = MIN_WORDS) -> DataFrame:
