@@ -55,12 +55,29 @@ def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
 
 
-def sequences(words: np.ndarray) -> list[np.ndarray]:
-    """One number for the sequence that starts at each word, for every length in ``SEED_WORDS``."""
+def _code(threes: np.ndarray, level: int, at: np.ndarray) -> np.ndarray:
+    """Numbers of the sequences of one length that start at the places ``at``, from those of three words."""
+    if level == 0:
+        return threes[at]
+    return _mix(_code(threes, level - 1, at), _code(threes, level - 1, at + SEED_WORDS[level - 1]))
+
+
+def sequences(words: np.ndarray, known: Filter | None = None) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Places and numbers of the word sequences of every length in ``SEED_WORDS``.
+
+    With ``known``, a filter of all sequences of the items, only those in it: a
+    longer one can only start where a shorter one was found.
+    """
     w = words.astype(np.uint64)
-    found = [_mix(_mix(w[:-2], w[1:-1]), w[2:])]
-    for half in SEED_WORDS[:-1]:
-        found.append(_mix(found[-1][:-half], found[-1][half:]))
+    threes = _mix(_mix(w[:-2], w[1:-1]), w[2:])
+    at, found = np.arange(len(threes)), []
+    for level, size in enumerate(SEED_WORDS):
+        at = at[at + size <= len(words)]
+        codes = _code(threes, level, at)
+        if known:
+            there = known.places(codes)
+            at, codes = at[there], codes[there]
+        found.append((at, codes))
     return found
 
 
@@ -91,9 +108,8 @@ def _item_sequences(items: DataFrame) -> DataFrame:
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         parts = [np.zeros((0, 4), dtype=np.int64)]
         for item, words in zip(batch.column(0).to_pylist(), batch.column(1)):
-            for level, codes in enumerate(sequences(np.array(words.as_py(), dtype=np.int32))):
-                n = len(codes)
-                parts.append(np.stack([np.full(n, item), np.arange(n), np.full(n, level), codes.view(np.int64)], axis=1))
+            for level, (at, codes) in enumerate(sequences(np.array(words.as_py(), dtype=np.int32))):
+                parts.append(np.stack([np.full(len(at), item), at, np.full(len(at), level), codes.view(np.int64)], axis=1))
         return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(parts).T], ["item", "at", "level", "code"])
 
     return map_batches(items, run, "item long, at long, level long, code long")
@@ -107,9 +123,8 @@ def _neighbours(docs: DataFrame, known: Filter) -> DataFrame:
         for text in batch.column(0).to_pylist():
             words = read(text)
             padded = np.r_[0, words, 0].astype(np.uint64)
-            for size, codes in zip(SEED_WORDS, sequences(words)):
-                at = known.places(codes)
-                parts.append(np.stack([codes[at], _mix(padded[at], padded[at + size + 1])], axis=1))
+            for size, (at, codes) in zip(SEED_WORDS, sequences(words, known)):
+                parts.append(np.stack([codes, _mix(padded[at], padded[at + size + 1])], axis=1))
         found = np.concatenate(parts)
         found = found[np.unique(_mix(found[:, 0], found[:, 1]), return_index=True)[1]].view(np.int64)
         return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["code", "around"])
@@ -117,14 +132,14 @@ def _neighbours(docs: DataFrame, known: Filter) -> DataFrame:
     return map_batches(docs.select("text"), run, "code long, around long")
 
 
-def choose_seeds(items: DataFrame, docs: DataFrame) -> DataFrame:
+def choose_seeds(every: DataFrame, known: Filter, docs: DataFrame) -> DataFrame:
     """``(code, item, at)``: for each place of an item the shortest rare sequence, if any document has it.
 
-    An item without any rare sequence keeps its longest ones.
+    ``every`` has all sequences of the items, and ``known`` is its filter.  An
+    item without any rare sequence keeps its longest ones.
     """
-    every = stash(_item_sequences(items), "item-sequences")
     limit = max(COMMON_PLACES, COMMON_SHARE * docs.count())
-    places = _neighbours(docs, Filter(every)).groupBy("code").agg(F.approx_count_distinct("around", 0.1).alias("places"))
+    places = _neighbours(docs, known).groupBy("code").agg(F.approx_count_distinct("around", 0.1).alias("places"))
     shared = every.groupBy("code").agg(F.count_distinct("item").alias("items"))
     rare = (F.col("items") <= COMMON_ITEMS) & (F.coalesce("places", F.lit(0)) <= limit)
     rated = every.join(shared, "code").join(places, "code", "left").withColumn("rare", rare)
@@ -135,18 +150,19 @@ def choose_seeds(items: DataFrame, docs: DataFrame) -> DataFrame:
     return stash(chosen.where("seed.places > 0").select("seed.code", "item", "at"), "seeds")
 
 
-def _passages(docs: DataFrame, seeds: Filter, reach: int) -> DataFrame:
+def _passages(docs: DataFrame, known: Filter, seeds: Filter, reach: int) -> DataFrame:
     """The parts of documents within ``reach`` words of a seed, as numbers, with the seeds in them and their places."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         source, first, words_in, codes_in, places_in = [], [], [], [], []
         for row, text in enumerate(batch.column(2).to_pylist()):
             words = read(text)
-            hits = [(seeds.places(codes), codes) for codes in sequences(words)]
-            at = np.concatenate([places for places, _ in hits])
-            if not len(at):
+            found = sequences(words, known)
+            at, code = (np.concatenate(part) for part in zip(*found))
+            there = seeds.places(code)
+            if not len(there):
                 continue
-            code = np.concatenate([codes[places] for places, codes in hits]).view(np.int64)
+            at, code = at[there], code[there].view(np.int64)
             order = np.argsort(at, kind="stable")
             at, code = at[order], code[order]
             cuts = np.flatnonzero(np.diff(at) > 2 * reach) + 1
@@ -247,9 +263,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
 
     texts = map_batches(named.select("item", "text").dropDuplicates(["item"]), run, "item long, words array<int>")
     items = stash(texts.where(F.size("words") >= SEED_WORDS[0]), "benchmark-items")
-    seeds = choose_seeds(items, source)
+    every = stash(_item_sequences(items), "item-sequences")
+    known = Filter(every)
+    seeds = choose_seeds(every, known, source)
     longest = items.agg(F.max(F.size("words"))).first()[0] or 0
-    passages = stash(_passages(source, Filter(seeds), 2 * longest + GRID), "passages")
+    passages = stash(_passages(source, known, Filter(seeds), 2 * longest + GRID), "passages")
 
     hits = passages.select("row", "first", F.explode(F.arrays_zip("codes", "places")).alias("hit"))
     start = F.floor((F.col("places") - F.col("at")) / GRID) * GRID
