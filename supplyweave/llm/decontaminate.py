@@ -115,31 +115,47 @@ def _item_sequences(items: DataFrame) -> DataFrame:
     return map_batches(items, run, "item long, at long, level long, code long")
 
 
-def _neighbours(docs: DataFrame, known: Filter) -> DataFrame:
-    """``(code, around)``: the known sequences in ``docs.text``, with a number for the pair of words around each."""
+def _number(docs: DataFrame, known: Filter) -> DataFrame:
+    """The documents that hold known sequences, as numbers, with those sequences.
+
+    ``codes`` has the sequences, ``places`` where they start, and ``around`` a
+    number for the pair of words around each.  Texts are split only here: all
+    later steps read this table.
+    """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        parts = [np.zeros((0, 2), dtype=np.uint64)]
-        for text in batch.column(0).to_pylist():
+        source, lists = [], ([], [], [], [])
+        for row, text in enumerate(batch.column(2).to_pylist()):
             words = read(text)
+            found = sequences(words, known)
+            if not any(len(at) for at, _ in found):
+                continue
             padded = np.r_[0, words, 0].astype(np.uint64)
-            for size, (at, codes) in zip(SEED_WORDS, sequences(words, known)):
-                parts.append(np.stack([codes, _mix(padded[at], padded[at + size + 1])], axis=1))
-        found = np.concatenate(parts)
-        found = found[np.unique(_mix(found[:, 0], found[:, 1]), return_index=True)[1]].view(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["code", "around"])
+            around = [_mix(padded[at], padded[at + size + 1]) for size, (at, _) in zip(SEED_WORDS, found)]
+            places, codes = (np.concatenate(part) for part in zip(*found))
+            source.append(row)
+            for column, values in zip(lists, (words, places.astype(np.int32), codes.view(np.int64), np.concatenate(around).view(np.int64))):
+                column.append(values)
+        rows = pa.array(source, pa.int64())
+        types = (pa.int32(), pa.int32(), pa.int64(), pa.int64())
+        columns = [pa.array(column, pa.list_(kind)) for column, kind in zip(lists, types)]
+        names = ["doc_id", "row", "words", "places", "codes", "around"]
+        return pa.RecordBatch.from_arrays([batch.column(0).take(rows), batch.column(1).take(rows), *columns], names)
 
-    return map_batches(docs.select("text"), run, "code long, around long")
+    schema = "doc_id long, row struct<a:bigint,b:bigint>, words array<int>, places array<int>, codes array<bigint>, around array<bigint>"
+    return map_batches(docs, run, schema)
 
 
-def choose_seeds(every: DataFrame, known: Filter, docs: DataFrame) -> DataFrame:
+def choose_seeds(every: DataFrame, numbered: DataFrame, n_docs: int) -> DataFrame:
     """``(code, item, at)``: for each place of an item the shortest rare sequence, if any document has it.
 
-    ``every`` has all sequences of the items, and ``known`` is its filter.  An
-    item without any rare sequence keeps its longest ones.
+    ``every`` has all sequences of the items, ``numbered`` those that occur in
+    any of ``n_docs`` documents.  An item without any rare sequence keeps its
+    longest ones.
     """
-    limit = max(COMMON_PLACES, COMMON_SHARE * docs.count())
-    places = _neighbours(docs, known).groupBy("code").agg(F.approx_count_distinct("around", 0.1).alias("places"))
+    limit = max(COMMON_PLACES, COMMON_SHARE * n_docs)
+    there = numbered.select(F.inline(F.arrays_zip(F.col("codes").alias("code"), "around")))
+    places = there.groupBy("code").agg(F.approx_count_distinct("around", 0.1).alias("places"))
     shared = every.groupBy("code").agg(F.count_distinct("item").alias("items"))
     rare = (F.col("items") <= COMMON_ITEMS) & (F.coalesce("places", F.lit(0)) <= limit)
     rated = every.join(shared, "code").join(places, "code", "left").withColumn("rare", rare)
@@ -150,19 +166,17 @@ def choose_seeds(every: DataFrame, known: Filter, docs: DataFrame) -> DataFrame:
     return stash(chosen.where("seed.places > 0").select("seed.code", "item", "at"), "seeds")
 
 
-def _passages(docs: DataFrame, known: Filter, seeds: Filter, reach: int) -> DataFrame:
+def _passages(numbered: DataFrame, seeds: Filter, reach: int) -> DataFrame:
     """The parts of documents within ``reach`` words of a seed, as numbers, with the seeds in them and their places."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         source, first, words_in, codes_in, places_in = [], [], [], [], []
-        for row, text in enumerate(batch.column(2).to_pylist()):
-            words = read(text)
-            found = sequences(words, known)
-            at, code = (np.concatenate(part) for part in zip(*found))
-            there = seeds.places(code)
+        for row in range(batch.num_rows):
+            words, at, code = (batch.column(name)[row].values.to_numpy() for name in ("words", "places", "codes"))
+            there = seeds.places(code.view(np.uint64))
             if not len(there):
                 continue
-            at, code = at[there], code[there].view(np.int64)
+            at, code = at[there], code[there]
             order = np.argsort(at, kind="stable")
             at, code = at[order], code[order]
             cuts = np.flatnonzero(np.diff(at) > 2 * reach) + 1
@@ -176,12 +190,12 @@ def _passages(docs: DataFrame, known: Filter, seeds: Filter, reach: int) -> Data
         rows = pa.array(source, pa.int64())
         columns = [
             batch.column(0).take(rows), batch.column(1).take(rows), pa.array(first, pa.int64()),
-            pa.array(words_in, pa.list_(pa.int32())), pa.array(codes_in, pa.list_(pa.int64())), pa.array(places_in, pa.list_(pa.int64())),
+            pa.array(words_in, pa.list_(pa.int32())), pa.array(codes_in, pa.list_(pa.int64())), pa.array(places_in, pa.list_(pa.int32())),
         ]
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "first", "passage", "codes", "places"])
 
-    schema = "doc_id long, row struct<a:bigint,b:bigint>, first long, passage array<int>, codes array<bigint>, places array<bigint>"
-    return map_batches(docs, run, schema)
+    schema = "doc_id long, row struct<a:bigint,b:bigint>, first long, passage array<int>, codes array<bigint>, places array<int>"
+    return map_batches(numbered.select("doc_id", "row", "words", "places", "codes"), run, schema)
 
 
 def align(items: np.ndarray, windows: np.ndarray) -> np.ndarray:
@@ -265,9 +279,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_share: float = MIN_SHA
     items = stash(texts.where(F.size("words") >= SEED_WORDS[0]), "benchmark-items")
     every = stash(_item_sequences(items), "item-sequences")
     known = Filter(every)
-    seeds = choose_seeds(every, known, source)
+    numbered = stash(_number(source, known), "numbered-documents")
+    seeds = choose_seeds(every, numbered, docs.count())
     longest = items.agg(F.max(F.size("words"))).first()[0] or 0
-    passages = stash(_passages(source, known, Filter(seeds), 2 * longest + GRID), "passages")
+    passages = stash(_passages(numbered, Filter(seeds), 2 * longest + GRID), "passages")
 
     hits = passages.select("row", "first", F.explode(F.arrays_zip("codes", "places")).alias("hit"))
     start = F.floor((F.col("places") - F.col("at")) / GRID) * GRID
