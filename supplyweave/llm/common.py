@@ -5,12 +5,16 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyweave.session import lineage_dir
 
+#: Most bits of a filter that tasks hold.  A full filter lets more through; what follows it stays exact.
+FILTER_BITS = 1 << 28
+
 
 def stash(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared lineage directory and read it back.
@@ -75,3 +79,45 @@ def numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(group, "_range").orderBy(*order))
     joined = placed.withColumn("_place", place).join(ranges, [group, "_range"])
     return joined.select(*rows.columns, (F.col("_before") + F.col("_place") - 1).alias("index"), "total")
+
+
+class Filter:
+    """Tells which numbers may be in the column ``code`` of a table: never wrong on those that are."""
+
+    def __init__(self, table: DataFrame) -> None:
+        wanted = 256 * max(table.count(), 256)
+        self.bits = min(FILTER_BITS, 1 << (wanted - 1).bit_length())
+        slots = F.array(F.col("code").bitwiseAND(self.bits - 1), F.shiftrightunsigned("code", 32).bitwiseAND(self.bits - 1))
+        cells = table.select(F.explode(slots).alias("slot")).groupBy(F.shiftright("slot", 6).alias("cell"))
+        rows = cells.agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("set")).toPandas()
+        self.cells = np.zeros(self.bits // 64, dtype=np.int64)
+        self.cells[rows["cell"].to_numpy(np.int64)] = rows["set"].to_numpy(np.int64)
+
+    def _set(self, slots: np.ndarray) -> np.ndarray:
+        slots = (slots & np.uint64(self.bits - 1)).astype(np.int64)
+        return self.cells[slots >> 6] >> (slots & 63) & 1 > 0
+
+    def places(self, codes: np.ndarray) -> np.ndarray:
+        first = np.flatnonzero(self._set(codes))
+        return first[self._set(codes[first] >> np.uint64(32))]
+
+
+def having(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` is in ``ids``: a left semi join that leaves long rows where they are.
+
+    A filter of the ids picks likely rows in place.  The few ids that pass it by
+    chance are looked up exactly, among ids alone, and their rows taken out.
+    """
+    likely = Filter(ids.select(F.xxhash64(key).alias("code")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch.column(batch.num_columns - 1).to_numpy().view(np.uint64)
+            yield batch.take(pa.array(likely.places(codes)))
+
+    def pick(source: DataFrame) -> DataFrame:
+        coded = source.where(F.col(key).isNotNull()).withColumn("_code", F.xxhash64(key))
+        return coded.mapInArrow(run, coded.schema).drop("_code")
+
+    wrong = stash(pick(rows.select(key)).distinct().join(ids, key, "left_anti"), "false-matches")
+    return pick(rows).join(wrong, key, "left_anti")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from supplyweave.llm.common import map_batches, row_key, stash
+from supplyweave.llm.common import Filter, map_batches, row_key, stash
 
 WORD = re.compile(r"\w+")
 #: Words of a seed: the shortest first, each twice as long as the one before.
@@ -37,8 +37,6 @@ MIN_WORDS = 13
 MISMATCH = GAP = 0.5
 #: Windows start at multiples of this many words.
 GRID = 8
-#: Most bits of the filter that tasks hold to skip sequences of no item.  A full filter skips fewer; the join stays exact.
-FILTER_BITS = 1 << 28
 #: Words of windows aligned at a time.
 CELLS = 1_000_000
 
@@ -81,27 +79,6 @@ def sequences(words: np.ndarray, known: Filter | None = None) -> list[tuple[np.n
     return found
 
 
-class Filter:
-    """Tells which sequences may be in a table with a column ``code``: never wrong on those that are."""
-
-    def __init__(self, table: DataFrame) -> None:
-        wanted = 256 * max(table.count(), 256)
-        self.bits = min(FILTER_BITS, 1 << (wanted - 1).bit_length())
-        slots = F.array(F.col("code").bitwiseAND(self.bits - 1), F.shiftrightunsigned("code", 32).bitwiseAND(self.bits - 1))
-        cells = table.select(F.explode(slots).alias("slot")).groupBy(F.shiftright("slot", 6).alias("cell"))
-        rows = cells.agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("set")).toPandas()
-        self.cells = np.zeros(self.bits // 64, dtype=np.int64)
-        self.cells[rows["cell"].to_numpy(np.int64)] = rows["set"].to_numpy(np.int64)
-
-    def _set(self, slots: np.ndarray) -> np.ndarray:
-        slots = (slots & np.uint64(self.bits - 1)).astype(np.int64)
-        return self.cells[slots >> 6] >> (slots & 63) & 1 > 0
-
-    def places(self, codes: np.ndarray) -> np.ndarray:
-        first = np.flatnonzero(self._set(codes))
-        return first[self._set(codes[first] >> np.uint64(32))]
-
-
 def _item_sequences(items: DataFrame) -> DataFrame:
     """``(item, at, level, code)``: every sequence of every item, by its place and the index of its length."""
 
