@@ -262,6 +262,23 @@ def test_junk_is_harder_to_predict(spark):
     assert not any(judged[i] for i in range(300, 320)) and sum(judged[i] for i in range(300)) >= 295
 
 
+def test_known_words_in_random_order_are_junk(spark):
+    """All words begin and end alike, so that only their order tells these texts apart."""
+    words = [f"s{a}{b}t" for a in "aeiou" for b in "klmnpr"]
+    pick = random.Random(5)
+    texts = []
+    for _ in range(300):
+        at = [pick.randrange(len(words))]
+        while len(at) < 60:
+            at.append((at[-1] * 7 + pick.randrange(1, 4)) % len(words))
+        texts.append([words[i] for i in at])
+    mixed = [pick.sample(t, len(t)) for t in texts[:30]]
+    docs = table(spark, [" ".join(t) for t in texts + mixed])
+    labels = spark.createDataFrame([(i, 1) for i in range(0, 300, 2)], "doc_id long, quality int")
+    judged = {r.doc_id: r.accepted for r in quality.classify(docs, labels).collect()}
+    assert not any(judged[i] for i in range(300, 330)) and sum(judged[i] for i in range(300)) >= 295
+
+
 def test_shared_lines_go_and_the_rest_keeps_its_order(spark):
     docs = table(spark, [f"first {i}\n  MENU \n\nmenu\nlast {i}" for i in range(3)] + ["menu", None])
     found = {r.doc_id: r for r in lines.drop_shared_lines(docs, min_docs=4).collect()}
