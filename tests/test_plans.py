@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from supplyweave import queries
+from supplyweave.sources.topics import read_event_files
 
 # One query per operator family; together they cover every library operator's plan.
 NAMES = [
@@ -70,3 +71,19 @@ def test_hot_keys_are_reduced_before_the_shuffle(spark):
     assert sorted(r["event_id"] for r in latest.filter("product_id = 'HOT'").collect()) == sorted(
         str(i) for i in range(3000) if i % 3 == 0 and i % 17 == 16
     )
+
+
+def test_lines_are_numbered_where_they_are_read(spark, scratch):
+    lines = {name: [f"{name} line {i}" if i % 7 else "" for i in range(3000)] for name in ("a", "b")}
+    for name, rows in lines.items():
+        with open(f"{scratch}/{name}.jsonl", "w") as f:
+            f.write("\n".join(rows))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        found = read_event_files(spark, f"{scratch}/*.jsonl")
+        assert "row_number" not in found._jdf.queryExecution().optimizedPlan().toString()
+        got = sorted((r.source_file, r.line_number, r.raw_payload) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == [(f"{n}.jsonl", i + 1, t) for n, rows in lines.items() for i, t in enumerate(rows) if t]
