@@ -12,7 +12,7 @@ from supplyweave.operators.masters import TYPED, rejected_rows
 from supplyweave.operators.recovery import recoverable
 from supplyweave.plans.lake import Lake
 from supplyweave.sources.tables import read_if_stored
-from supplyweave.streaming.silver import read_silver, stored_rows
+from supplyweave.streaming.silver import read_silver, stored_rows, write_parsed
 
 #: Recovered rows have a partition of their own in the silver tables; each run replaces it.
 RECOVERY_BATCH = -1
@@ -26,8 +26,18 @@ def recover_events(bronze: DataFrame, event_type: str, silver_root: str) -> None
     over the same records writes the same rows again, in place of the first.  Run
     it after every update of silver: a batch may bring an even earlier copy.
     """
-    spark = bronze.sparkSession
+    recover_parsed(ev.parse_envelope(bronze, ev.SPEC_BY_EVENT_TYPE[event_type].payload), event_type, silver_root)
+
+
+def store_and_recover(bronze: DataFrame, event_type: str, silver_root: str) -> None:
+    """Store all events of a bronze table as the first batch of its silver tables, then recover; they are parsed once."""
     parsed = ev.parse_envelope(bronze, ev.SPEC_BY_EVENT_TYPE[event_type].payload)
+    write_parsed(parsed, event_type, silver_root, 0, then=lambda: recover_parsed(parsed, event_type, silver_root))
+
+
+def recover_parsed(parsed: DataFrame, event_type: str, silver_root: str) -> None:
+    """:func:`recover_events` for events that are parsed already."""
+    spark = parsed.sparkSession
     for table in ev.TABLES_BY_EVENT_TYPE[event_type]:
         spec = ev.SPECS[table]
         stored = stored_rows(spark, silver_root, table, spec.keys).filter(F.col("batch_id") != RECOVERY_BATCH)

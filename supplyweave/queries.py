@@ -95,8 +95,7 @@ def recover_rejected_events(spark: SparkSession, root: str) -> DataFrame:
     run = _jobs.run_folder(spark, "recovery")
     lake = Lake(spark, root)
     for topic in TOPICS:
-        _silver_streams.write_silver_tables(lake.bronze(topic.name), topic.event_type, run)
-        _recovery.recover_events(lake.bronze(topic.name), topic.event_type, run)
+        _recovery.store_and_recover(lake.bronze(topic.name), topic.event_type, run)
     return _recovery.recoveries(spark, run)
 
 
