@@ -281,8 +281,8 @@ def health_changes(
     Both states are written to a new run folder first, so that no view is computed twice.
     """
     run = _jobs.run_folder(spark, "health-changes")
-    before, _ = _jobs.publish_layers(EarlierLake(spark, root, since), f"{run}/before")
     now, _ = _jobs.publish_layers(Lake(spark, root), f"{run}/now")
+    before, _ = _jobs.publish_layers(EarlierLake(now, since), f"{run}/before")
     return _health.health_changes(before.entity_health, now.entity_health)
 
 
