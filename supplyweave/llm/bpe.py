@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import unicodedata
 from array import array
+from collections.abc import Iterator
 from functools import cache
 
 import ahocorasick
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from supplyweave.llm.common import map_batches
+from supplyweave.llm.common import map_batches, map_in_arrow, slices
 
 #: Unicode white space, which the vocabulary drops.
 SPACE = regex.compile("[\t-\r \x85\xa0  -     　]+")
@@ -36,8 +37,8 @@ LATIN = regex.compile("[\\x00-\u024f]*")
 WORD_END = "</w>"
 #: The last symbol of a word is a symbol of its own, this far from the same symbol elsewhere.
 END_SHIFT = 0x1000
-#: Encoded words that a Python worker remembers before it starts afresh.
-REMEMBERED = 250_000
+#: Encoded words that a task remembers before it starts afresh.
+REMEMBERED = 100_000
 NEVER = 1 << 60
 
 
@@ -199,11 +200,6 @@ class Encoder(dict):
             self.fits.clear()
 
 
-@cache
-def _encoder(source: str) -> Encoder:
-    return Encoder(Vocabulary(source))
-
-
 def _read(path: str) -> str:
     with open(path, encoding="utf-8") as file:
         return file.read()
@@ -213,19 +209,21 @@ def encode(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """``(doc_id, ids)`` per row of ``docs``: the token ids of the whole ``text``.
 
     The vocabulary file, a few megabytes, is read by the caller's process and
-    travels with the tasks.  Null and empty texts have no tokens.
+    travels with the tasks.  Each task has an encoder of its own, so that no
+    idle worker keeps one.  Null and empty texts have no tokens.
     """
     source = _read(vocabulary_path)
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encoder = _encoder(source)
-        found = [encoder.encode(t or "") for t in batch.column(1).to_pylist()]
-        encoder.tidy()
-        offsets = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
-        ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))
-        return pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(Vocabulary(source))
+        for batch in slices(batches, 256):
+            found = [encoder.encode(t or "") for t in batch.column(1).to_pylist()]
+            encoder.tidy()
+            offsets = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(found), dtype="<i4")))
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, ids array<int>", rows=256)
+    return map_in_arrow(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -235,10 +233,9 @@ def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
     so a whole batch is decoded by one gather.
     """
     tokens = [f"{t} ".encode() for t in Vocabulary(_read(vocabulary_path)).tokens]
+    buffer, offset = np.frombuffer(b"".join(tokens), dtype=np.uint8), np.cumsum([0, *map(len, tokens)])
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        buffer = np.frombuffer(b"".join(tokens), dtype=np.uint8)
-        offset = np.cumsum([0, *map(len, tokens)])
         lists = batch.column(1)
         ids = lists.flatten().to_numpy(zero_copy_only=False)
         size = offset[ids + 1] - offset[ids]
@@ -252,4 +249,4 @@ def decode(encoded: DataFrame, vocabulary_path: str) -> DataFrame:
         text = pa.StringArray.from_buffers(len(lists), pa.py_buffer(starts.astype(np.int32)), pa.py_buffer(chars[keep]))
         return pa.RecordBatch.from_arrays([*batch.columns, text], ["doc_id", "ids", "decoded"])
 
-    return map_batches(encoded.select("doc_id", "ids"), run, "doc_id long, ids array<int>, decoded string", rows=256)
+    return map_batches(encoded.select("doc_id", "ids"), run, "doc_id long, ids array<int>, decoded string", rows=64)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 
@@ -9,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from supplyweave.session import lineage_dir
 
@@ -27,28 +29,51 @@ def stash(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``: Spark's own can hold thousands of long texts."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
+def release_memory() -> None:
+    """Give memory that is free back to the system.
+
+    A Python worker outlives its tasks, and an executor keeps several.  What an
+    idle one holds on to is missing where the next step runs.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()  # that of arrays outside Arrow, too
+
+
+def map_in_arrow(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+    """``df.mapInArrow`` with a function that leaves no memory behind in the Python worker."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        release_memory()
+
+    return df.mapInArrow(run, schema)
+
+
 def map_batches(
     df: DataFrame,
     function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch] | pa.RecordBatch],
     schema: str,
     rows: int = 512,
 ) -> DataFrame:
-    """``df.mapInArrow`` in slices of at most ``rows`` rows.
-
-    Spark's own batches can hold thousands of long texts; slices bound what a
-    Python worker keeps in memory at a time.
-    """
+    """``df.mapInArrow`` in slices of at most ``rows`` rows, which bound what a Python worker keeps in memory at a time."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, rows):
-                out = function(batch.slice(start, rows))
-                if isinstance(out, pa.RecordBatch):
-                    yield out
-                else:
-                    yield from out
+        for batch in slices(batches, rows):
+            out = function(batch)
+            if isinstance(out, pa.RecordBatch):
+                yield out
+            else:
+                yield from out
 
-    return df.mapInArrow(run, schema)
+    return map_in_arrow(df, run, schema)
 
 
 def row_key(*columns: str) -> Column:
@@ -111,13 +136,13 @@ def having(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     likely = Filter(ids.select(F.xxhash64(key).alias("code")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 512):
             codes = batch.column(batch.num_columns - 1).to_numpy().view(np.uint64)
             yield batch.take(pa.array(likely.places(codes)))
 
     def pick(source: DataFrame) -> DataFrame:
         coded = source.where(F.col(key).isNotNull()).withColumn("_code", F.xxhash64(key))
-        return coded.mapInArrow(run, coded.schema).drop("_code")
+        return map_in_arrow(coded, run, coded.schema).drop("_code")
 
     wrong = stash(pick(rows.select(key)).distinct().join(ids, key, "left_anti"), "false-matches")
     return pick(rows).join(wrong, key, "left_anti")

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.taskcontext import TaskContext
 
-from supplyweave.llm.common import having, map_batches, stash
+from supplyweave.llm.common import having, map_batches, map_in_arrow, release_memory, slices, stash
 
 #: Every text is read as if it followed this byte, twice.
 BEFORE = ord("\n")
@@ -38,8 +38,8 @@ VOCABULARY = (1 << 16) - 2
 MIN_SEEN = 3
 #: Bytes of text whose pairs of words one task compares with its part of the count table, and the fewest parts.
 PART_BYTES, MIN_PARTS = 1 << 29, 12
-#: Texts that a task reads at a time.
-BLOCK = 256
+#: Texts whose pairs of words are packed together, and those of which a task has every byte at hand.
+BLOCK, READ = 256, 32
 SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 #: An odd factor and its inverse, for hashes of all words of a column at once.
 FACTOR = 0x9E3779B97F4A7C15
@@ -177,8 +177,8 @@ def learn_vocabulary(trusted: DataFrame) -> np.ndarray:
     """Sorted hashes of the most frequent words of ``trusted.text``."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        _, last, now, ends = _bytes(batch.column(0))
-        found, n = np.unique(_find_words(last, now, ends)[3], return_counts=True)
+        read = (_bytes(part.column(0)) for part in slices([batch], READ))
+        found, n = np.unique(np.concatenate([_find_words(*some[1:])[3] for some in read]), return_counts=True)
         return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["word", "n"])
 
     counts = map_batches(trusted.select("text"), run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -213,36 +213,39 @@ def _collect_pairs(docs: DataFrame, split: Pairs, vocabulary: np.ndarray, spelli
     in the input, which is the same when a task runs again.
     """
 
+    def read(texts: pa.Array, table: Spelling) -> tuple[np.ndarray, ...]:
+        older, last, now, ends = _bytes(texts)
+        owner, starts, stops, hashes = _find_words(last, now, ends)
+        word = _number(hashes, vocabulary)
+        before = np.r_[0, word[:-1]][: len(word)]
+        before[np.flatnonzero(np.diff(owner, prepend=-1))] = 0
+        upto, begins = table.cost(older, last, now), np.r_[0, ends[:-1]]
+        # A word of the vocabulary is not spelled, nor is the space after it.
+        known = word > 1
+        saved = upto[np.minimum(stops[known] + 1, ends[owner[known]])] - upto[starts[known]]
+        return owner, before, word, ends - begins, upto[ends] - upto[begins] - np.bincount(owner[known], saved, len(ends))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, block = Spelling(*spelling), TaskContext.get().partitionId() << 32
-        for whole in batches:
-            for start in range(0, whole.num_rows, BLOCK):
-                batch = whole.slice(start, BLOCK)
-                older, last, now, ends = _bytes(batch.column(1))
-                owner, starts, stops, hashes = _find_words(last, now, ends)
-                word = _number(hashes, vocabulary)
-                before = np.r_[0, word[:-1]][: len(word)]
-                before[np.flatnonzero(np.diff(owner, prepend=-1))] = 0
-                upto, begins = table.cost(older, last, now), np.r_[0, ends[:-1]]
-                # A word of the vocabulary is not spelled, nor is the space after it.
-                known = word > 1
-                saved = upto[np.minimum(stops[known] + 1, ends[owner[known]])] - upto[starts[known]]
-                spelled = upto[ends] - upto[begins] - np.bincount(owner[known], saved, len(ends))
-                part, place = split.place(before, word)
-                code = place * BLOCK + owner
-                order = np.lexsort((code, part))
-                code, cuts = code[order], np.searchsorted(part[order], np.arange(split.parts + 1))
-                packed = [_pack(np.diff(code[a:b], prepend=0)) for a, b in zip(cuts, cuts[1:])]
-                rest = [None] * (split.parts - 1)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([block] * split.parts), pa.array(range(split.parts), pa.int32()), pa.array([len(ends)] * split.parts, pa.int32()),
-                    pa.array(packed, pa.binary()), pa.array([batch.column(0).to_numpy(), *rest], pa.list_(pa.int64())),
-                    pa.array([ends - begins, *rest], pa.list_(pa.int64())), pa.array([spelled, *rest], pa.list_(pa.float64())),
-                ], ["block", "part", "texts", "pairs", "keys", "bytes", "spelled"])
-                block += 1
+        for batch in slices(batches, BLOCK):
+            some = [read(part.column(1), table) for part in slices([batch], READ)]
+            owner = np.concatenate([found[0] + i * READ for i, found in enumerate(some)])
+            before, word, size, spelled = (np.concatenate(found) for found in list(zip(*some))[1:])
+            part, place = split.place(before, word)
+            code = place * BLOCK + owner
+            order = np.lexsort((code, part))
+            code, cuts = code[order], np.searchsorted(part[order], np.arange(split.parts + 1))
+            packed = [_pack(np.diff(code[a:b], prepend=0)) for a, b in zip(cuts, cuts[1:])]
+            rest = [None] * (split.parts - 1)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([block] * split.parts), pa.array(range(split.parts), pa.int32()), pa.array([len(size)] * split.parts, pa.int32()),
+                pa.array(packed, pa.binary()), pa.array([batch.column(0).to_numpy(), *rest], pa.list_(pa.int64())),
+                pa.array([size, *rest], pa.list_(pa.int64())), pa.array([spelled, *rest], pa.list_(pa.float64())),
+            ], ["block", "part", "texts", "pairs", "keys", "bytes", "spelled"])
+            block += 1
 
     schema = "block long, part int, texts int, pairs binary, keys array<long>, bytes array<long>, spelled array<double>"
-    return docs.select(text_key(), "text").mapInArrow(run, schema)
+    return map_in_arrow(docs.select(text_key(), "text"), run, schema)
 
 
 def text_key() -> Column:
@@ -254,17 +257,20 @@ def count_pairs(pairs: DataFrame) -> DataFrame:
     """``(part, places, counts)``: how often each pair of words occurs, as one packed row per part."""
 
     def run(table: pa.Table) -> pa.Table:
-        found, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        found, n = np.array([np.iinfo(np.int64).max]), np.array([0])  # no pair has the last place
         waiting, size = [], 0
         for i, packed in enumerate(table["pairs"], 1):
             waiting.append(np.cumsum(_unpack(packed.as_py())) // BLOCK)
             size += len(waiting[-1])
             if size > max(1 << 20, len(found)) or i == table.num_rows:
-                new, more = np.unique(np.concatenate(waiting), return_counts=True)
-                both, where = np.unique(np.r_[found, new], return_inverse=True)
-                found, n = both, np.bincount(where, np.r_[n, more], len(both)).astype(np.int64)
-                waiting, size = [], 0
-        return pa.table({"part": table["part"][:1], "places": pa.array([_pack(np.diff(found, prepend=0))], pa.binary()), "counts": pa.array([_pack(n)], pa.binary())})
+                places, more = np.unique(np.concatenate(waiting), return_counts=True)
+                at, waiting, size = np.searchsorted(found, places), [], 0
+                known = found[at] == places
+                n[at[known]] += more[known]
+                found, n = (np.insert(old, at[~known], new[~known]) for old, new in ((found, places), (n, more)))
+        packed = [pa.array([_pack(x)], pa.binary()) for x in (np.diff(found[:-1], prepend=0), n[:-1])]
+        release_memory()
+        return pa.table([table["part"][:1], *packed], ["part", "places", "counts"])
 
     return pairs.select("part", "pairs").groupBy("part").applyInArrow(run, "part int, places binary, counts binary")
 

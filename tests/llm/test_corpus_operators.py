@@ -5,11 +5,13 @@ All texts, addresses and conversations here are made up for the tests.
 
 from __future__ import annotations
 
+import gc
 import itertools
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -284,3 +286,13 @@ def test_shared_lines_go_and_the_rest_keeps_its_order(spark):
     found = {r.doc_id: r for r in lines.drop_shared_lines(docs, min_docs=4).collect()}
     assert found[1].text == "first 1\n\nlast 1" and (found[1].n_lines, found[1].n_dropped) == (5, 2)
     assert (found[3].text, found[4].text, found[4].n_lines) == ("", "", 1)
+
+
+def test_idle_workers_keep_no_encoder(spark, vocabulary):
+    assert bpe.encode(table(spark, [prose(1)] * 8), vocabulary).count() == 8
+
+    def kept(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([sum(type(x).__name__ == "Encoder" for x in gc.get_objects())])], ["n"])
+
+    assert {r.n for r in spark.range(0, 8, numPartitions=8).mapInArrow(kept, "n long").collect()} == {0}
