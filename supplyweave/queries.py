@@ -31,7 +31,7 @@ from supplyweave.plans import history as _history_plans
 from supplyweave.plans import jobs as _jobs
 from supplyweave.plans import recovery as _recovery
 from supplyweave.plans.graph import graph_of
-from supplyweave.plans.lake import EarlierLake, Lake
+from supplyweave.plans.lake import Lake
 from supplyweave.sources.topics import TOPIC_BY_NAME, TOPICS
 from supplyweave.streaming import bronze as _bronze_streams
 from supplyweave.streaming import shortages as _shortages
@@ -282,7 +282,7 @@ def health_changes(
     """
     run = _jobs.run_folder(spark, "health-changes")
     now, _ = _jobs.publish_layers(Lake(spark, root), f"{run}/now")
-    before, _ = _jobs.publish_layers(EarlierLake(now, since), f"{run}/before")
+    before = _jobs.publish_earlier(now, since, f"{run}/before")
     return _health.health_changes(before.entity_health, now.entity_health)
 
 

@@ -118,3 +118,20 @@ def test_merge_stops_when_the_stored_graph_cannot_be_read(spark, scratch):
         file.write("broken")
     with pytest.raises(Exception):
         read_if_stored(spark, path).count()
+
+
+def test_merge_works_out_updates_once(spark, scratch):
+    from supplyweave.plans.graph import merge_tables
+
+    worked = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            worked.add(batch.num_rows)
+            yield batch
+
+    spark.createDataFrame([(1, "old"), (9, "old")], "k long, v string").write.parquet(f"{scratch}/stored/things")
+    updates = spark.createDataFrame([(1, "new"), (2, "new")], "k long, v string").mapInArrow(count, "k long, v string")
+    merged = merge_tables(spark, {"things": updates}, {"things": ["k"]}, f"{scratch}/stored", f"{scratch}/merged")["things"]
+    assert rows_of(merged) == [(1, "new"), (2, "new"), (9, "old")]
+    assert worked.value == 2
