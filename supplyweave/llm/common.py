@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -126,23 +126,33 @@ class Filter:
         first = np.flatnonzero(self._set(codes))
         return first[self._set(codes[first] >> np.uint64(32))]
 
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The filter as one row, for :meth:`holds`."""
+        return spark.createDataFrame(pa.table({"cells": pa.array([self.cells])}))
+
+    def holds(self, cells: Column, code: Column) -> Column:
+        """Whether ``code`` may be in the table, as a condition on the ``cells`` of :meth:`table`."""
+
+        def is_set(slot: Column) -> Column:
+            cell = F.get(cells, F.shiftright(slot, 6).cast("int"))
+            return F.call_function("getbit", cell, slot.bitwiseAND(63).cast("int")) == 1
+
+        return is_set(code.bitwiseAND(self.bits - 1)) & is_set(F.shiftrightunsigned(code, 32).bitwiseAND(self.bits - 1))
+
 
 def having(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` is in ``ids``: a left semi join that leaves long rows where they are.
 
     A filter of the ids picks likely rows in place.  The few ids that pass it by
     chance are looked up exactly, among ids alone, and their rows taken out.
+    Spark itself applies the filter, so a step that goes on in Python needs one
+    Python worker for each task, not a second one for the rows it gets.
     """
     likely = Filter(ids.select(F.xxhash64(key).alias("code")))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 512):
-            codes = batch.column(batch.num_columns - 1).to_numpy().view(np.uint64)
-            yield batch.take(pa.array(likely.places(codes)))
+    table = F.broadcast(likely.table(rows.sparkSession))
 
     def pick(source: DataFrame) -> DataFrame:
-        coded = source.where(F.col(key).isNotNull()).withColumn("_code", F.xxhash64(key))
-        return map_in_arrow(coded, run, coded.schema).drop("_code")
+        return source.where(F.col(key).isNotNull()).join(table, likely.holds(table["cells"], F.xxhash64(key)), "left_semi")
 
     wrong = stash(pick(rows.select(key)).distinct().join(ids, key, "left_anti"), "false-matches")
     return pick(rows).join(wrong, key, "left_anti")

@@ -315,7 +315,7 @@ def train(trusted: DataFrame, text_bytes: int) -> Model:
                 used = np.flatnonzero(sums[1] + sums[6])
                 yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(x[used].astype(np.int64)) for x in sums)], ["word", *columns])
 
-    sums = counts.mapInArrow(of_words, "word long, " + ", ".join(f"{c} long" for c in columns))
+    sums = map_in_arrow(counts, of_words, "word long, " + ", ".join(f"{c} long" for c in columns))
     found = sums.groupBy("word").agg(*(F.sum(c).alias(c) for c in columns)).toPandas().astype(np.int64)
     table = np.zeros((len(columns), VOCABULARY + 2))
     table[:, found["word"]] = found[columns].to_numpy().T
@@ -355,6 +355,11 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         kept = blocks.select(["block", "part", "keys", "bytes", "spelled"])
         return kept.append_column("bits", pa.array(sums[0], pa.list_(pa.float32()))).append_column("apart", pa.array(sums[1], pa.list_(pa.float32())))
 
+    def compare_and_release(blocks: pa.Table, counts: pa.Table) -> pa.Table:
+        compared = compare(blocks, counts)
+        release_memory()
+        return compared
+
     def add(block: pa.Table) -> pa.Table:
         block = block.sort_by("part")
         first = block.slice(0, 1).to_pydict()
@@ -363,7 +368,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     pairs = _collect_pairs(docs, split, model.vocabulary, model.spelling)
     summed = pairs.groupBy("part").cogroup(model.counts.groupBy("part")).applyInArrow(
-        compare, "block long, part int, keys array<long>, bytes array<long>, spelled array<double>, bits array<float>, apart array<float>"
+        compare_and_release, "block long, part int, keys array<long>, bytes array<long>, spelled array<double>, bits array<float>, apart array<float>"
     )
     scored = summed.groupBy("block").applyInArrow(add, "_key long, bytes long, bits double, apart double")
     return scored.groupBy("_key").agg(*(F.max(c).alias(c) for c in ("bytes", "bits", "apart")))
